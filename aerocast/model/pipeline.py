@@ -1,0 +1,127 @@
+"""Model inputs, the fitting pipeline, the deterministic split, training, tuning and scoring."""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from aerocast.model.least_squares import ExactLeastSquares
+from aerocast.operators.timeseries import LABEL, PLACE
+
+# The 18 model inputs, in the order the feature vector holds them.
+FEATURES = ["latitude", "longitude", "wind_speed", "msl", "sp", "ssrd", "tcc", "date_unix",
+            "sine_day", "cosine_day", "sine_year", "cosine_year", "time_of_day", "time_of_year",
+            "t2m", "2t_lag_1h", "2t_lag_2h", "2t_lag_3h"]
+KEY = ["date_unix", *PLACE]
+PREDICTION = "prediction"
+TEST_EVERY = 5  # one hour in five is held out
+
+
+def features_complete(df: DataFrame, features: list[str] = FEATURES) -> Column:
+    """True when none of the model inputs is null or NaN."""
+    cond = F.lit(True)
+    for c in features:
+        q = F.col(f"`{c}`")
+        cond = cond & q.isNotNull() & ~F.isnan(q.cast("double"))
+    return cond
+
+
+def assembler() -> VectorAssembler:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
+
+
+def expansion(degree: int = 2) -> PolynomialExpansion:
+    return PolynomialExpansion(degree=degree, inputCol="features", outputCol="poly")
+
+
+def scaler() -> StandardScaler:
+    """Divides every term by its sample standard deviation; the mean is not subtracted."""
+    return StandardScaler(withMean=False, withStd=True, inputCol="poly", outputCol="scaled")
+
+
+def model_pipeline(degree: int = 2) -> Pipeline:
+    """Assemble, expand to all monomials up to ``degree``, scale, and fit exact least squares."""
+    return Pipeline(stages=[assembler(), expansion(degree), scaler(),
+                            ExactLeastSquares(featuresCol="scaled", labelCol=LABEL, predictionCol=PREDICTION)])
+
+
+def split_column(date_unix: str = "date_unix") -> Column:
+    """'test' or 'train' from the key alone: one hour in five per place, with a per-place phase.
+
+    Every run, partitioning and subset gives the same assignment, and each place's consecutive
+    hours hold out exactly one in five.
+    """
+    hour = F.floor(F.col(date_unix) / 3600)
+    phase = F.pmod(F.xxhash64(*[F.col(c) for c in PLACE]), F.lit(TEST_EVERY))
+    return F.when(F.pmod(hour + phase, F.lit(TEST_EVERY)) == 0, F.lit("test")).otherwise(F.lit("train"))
+
+
+def split(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+    tagged = frame.withColumn("_split", split_column())
+    return (tagged.where(F.col("_split") == "train").drop("_split"),
+            tagged.where(F.col("_split") == "test").drop("_split"))
+
+
+def fit(frame: DataFrame, degree: int = 2) -> PipelineModel:
+    return model_pipeline(degree).fit(frame)
+
+
+def predict(model: PipelineModel, frame: DataFrame, out: str = LABEL) -> DataFrame:
+    """Score rows holding the 18 inputs; the forecast lands in ``out`` and work columns are dropped."""
+    scored = model.transform(frame)
+    return scored.drop("features", "poly", "scaled").withColumnRenamed(PREDICTION, out)
+
+
+def assembled_features(frame: DataFrame) -> DataFrame:
+    """The 18 inputs of each row as one ordered array of doubles."""
+    return assembler().transform(frame).select(*KEY, vector_to_array("features").alias("features"))
+
+
+def polynomial_terms(frame: DataFrame, degree: int = 2) -> DataFrame:
+    stages = Pipeline(stages=[assembler(), expansion(degree)]).fit(frame)
+    return stages.transform(frame).select(*KEY, vector_to_array("poly").alias("poly"))
+
+
+def scaled_terms(frame: DataFrame, degree: int = 2) -> DataFrame:
+    stages = Pipeline(stages=[assembler(), expansion(degree), scaler()]).fit(frame)
+    return stages.transform(frame).select(*KEY, vector_to_array("scaled").alias("scaled"))
+
+
+DEGREES = [2, 3]
+REG_PARAMS = [0.1, 0.01, 0.001]
+ELASTIC_NET_PARAMS = [0.0, 0.5, 1.0]
+
+
+def fold_column(n_folds: int = 3) -> Column:
+    """Deterministic fold number from the key."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in KEY], F.lit(7)), F.lit(n_folds)).cast("int")
+
+
+def tune(train: DataFrame, n_folds: int = 3, parallelism: int = 4):
+    """Cross-validate degree x reg_param x elastic_net_param; returns (best PipelineModel, report dict).
+
+    Penalized fits are well posed, so Spark's ``LinearRegression`` solves them from its own
+    distributed normal equations. Ties keep the first setting in grid order (degree slowest).
+    """
+    poly = expansion()
+    lr = LinearRegression(featuresCol="scaled", labelCol=LABEL, predictionCol=PREDICTION, maxIter=100, tol=1e-6)
+    pipe = Pipeline(stages=[assembler(), poly, scaler(), lr])
+    grid = (ParamGridBuilder().addGrid(poly.degree, DEGREES).addGrid(lr.regParam, REG_PARAMS)
+            .addGrid(lr.elasticNetParam, ELASTIC_NET_PARAMS).build())
+    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol=PREDICTION, metricName="rmse")
+    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, numFolds=n_folds,
+                        foldCol="_fold", parallelism=parallelism, seed=0)
+    data = train.withColumn("_fold", fold_column(n_folds))
+    cv_model = cv.fit(data)
+    metrics = list(cv_model.avgMetrics)
+    best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
+    chosen = grid[best]
+    report = {"degree": int(chosen[poly.degree]), "reg_param": float(chosen[lr.regParam]),
+              "elastic_net_param": float(chosen[lr.elasticNetParam]), "cv_rmse": float(metrics[best])}
+    return cv_model.bestModel, report
