@@ -7,10 +7,10 @@ same jobs read a Kafka topic when the connector is on the class path (``format='
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.session import ensure_checkpoint_dir
+from aerocast.operators.numbering import number_rows
 
 OBJECT_START = r"^\s*\{"
 
@@ -62,33 +62,21 @@ def decode_lag_records(topic: DataFrame) -> DataFrame:
     return parsed.select("offset", *cols)
 
 
-def write_topic(records: DataFrame, path: str) -> DataFrame:
-    """Append ``key, value`` records to a topic folder, numbering offsets in the records' order.
+def write_topic(records: DataFrame, path: str, order: list[str] | None = None) -> DataFrame:
+    """Append ``key, value`` records to a topic folder, numbering offsets in ``order``.
 
-    Offsets continue after the largest one already in the folder. Numbering is distributed: each
-    partition's rows are counted, a prefix sum over the (few) partition counts gives every partition
-    its first offset, and rows add their position within the partition. The records are first cut
-    from their lineage with a reliable checkpoint so both passes see the same partitions.
-    Returns the published rows.
+    Offsets continue after the largest one already in the folder; numbering is distributed
+    (``number_rows``). Returns the published rows.
     """
     spark = records.sparkSession
-    ensure_checkpoint_dir(spark)
     try:
         last = spark.read.parquet(path).agg(F.max("offset")).first()[0]
     except AnalysisException:
         last = None
     start = 0 if last is None else last + 1
-    staged = records.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
-                            F.monotonically_increasing_id().alias("_mid")).checkpoint()
-    pid = F.shiftright(F.col("_mid"), 33)
-    counts = staged.groupBy(pid.alias("_pid")).agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    # One row per partition, so broadcasting it is bounded by the partition count.
-    numbered = staged.join(F.broadcast(firsts), pid == F.col("_pid"))
-    out = numbered.select(
-        (F.lit(start) + F.col("_first") + F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))).alias("offset"),
-        F.lit(0).alias("partition"), F.current_timestamp().alias("timestamp"), "key", "value")
+    numbered = number_rows(records, order, start=start, name="offset")
+    out = numbered.select("offset", F.lit(0).alias("partition"), F.current_timestamp().alias("timestamp"),
+                          F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
     out.write.mode("append").parquet(path)
     return read_topic(spark, path).where(F.col("offset") >= start)
 
