@@ -9,7 +9,8 @@ estimator solves the problem by a tall-skinny QR factorization:
    decomposition (a (p+2) x (p+2) matrix, whatever the number of rows);
 2. the per-partition factors are regrouped into a few tasks that stack and factor them again;
 3. the driver stacks the remaining few factors, factors once more and solves the small triangular
-   least-squares problem with an SVD, giving the minimum-norm solution.
+   least-squares problem with an SVD, giving the minimum-norm solution. Singular values below
+   ``rcond`` times the largest (in the centred problem) count as zero.
 
 Prediction is a native expression (``zip_with`` and ``aggregate`` over the feature array), so the
 fitted model scores tables and streams without Python workers, and a reloaded model predicts bit for
@@ -71,19 +72,32 @@ def _merge_factors(width: int):
     return run
 
 
-def solve_factor(r: np.ndarray) -> tuple[float, np.ndarray]:
-    """Minimum-norm least-squares (intercept, coefficients) from the R factor of [1, x, y]."""
-    sol, *_ = np.linalg.lstsq(r[:, :-1], r[:, -1], rcond=None)
-    return float(sol[0]), sol[1:]
+def solve_factor(r: np.ndarray, rcond: float | None = None) -> tuple[float, np.ndarray]:
+    """Minimum-norm least-squares (intercept, coefficients) from the R factor of [1, x, y].
+
+    QR orthogonalizes every later column against the leading column of ones, so the trailing block
+    ``R[1:, 1:]`` is the R factor of the centred problem. The slopes are solved there, where every
+    scaled term has unit variance and ``rcond`` (relative to the largest singular value) measures
+    real collinearity rather than the size of column means; the intercept follows from the first row.
+    """
+    p = r.shape[1] - 2
+    r = r if r.shape[0] >= p + 2 else np.vstack([r, np.zeros((p + 2 - r.shape[0], p + 2))])
+    slopes, *_ = np.linalg.lstsq(r[1:p + 1, 1:p + 1], r[1:p + 1, p + 1], rcond=rcond)
+    intercept = (r[0, p + 1] - r[0, 1:p + 1] @ slopes) / r[0, 0]
+    return float(intercept), slopes
 
 
 class ExactLeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol,
                         DefaultParamsReadable, DefaultParamsWritable):
     """Least squares with an intercept and no penalty, solved by a distributed tall-skinny QR."""
 
+    rcond = Param(Params._dummy(), "rcond", "relative singular-value cut-off of the final solve",
+                  typeConverter=TypeConverters.toFloat)
+
     @keyword_only
-    def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction"):
+    def __init__(self, *, featuresCol="features", labelCol="label", predictionCol="prediction", rcond=1e-10):
         super().__init__()
+        self._setDefault(rcond=1e-10, featuresCol="features", labelCol="label", predictionCol="prediction")
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "ExactLeastSquaresModel":
@@ -97,7 +111,7 @@ class ExactLeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol
         groups = max(1, int(math.sqrt(max(1, rows.rdd.getNumPartitions()))))
         merged = factors.repartition(groups).mapInPandas(_merge_factors(width), R_SCHEMA).collect()
         r = _stack_factor([np.asarray(m["r"]).reshape(m["k"], width) for m in merged], width)
-        intercept, coef = solve_factor(r)
+        intercept, coef = solve_factor(r, self.getOrDefault(self.rcond))
         model = ExactLeastSquaresModel(featuresCol=fcol, predictionCol=self.getPredictionCol(),
                                        coefficients=[float(c) for c in coef], intercept=intercept)
         return self._copyValues(model)

@@ -22,6 +22,15 @@ KEY = ["date_unix", *PLACE]
 PREDICTION = "prediction"
 TEST_EVERY = 5  # one hour in five is held out
 
+# Relative singular-value cut-offs of the centred, standardized design (see least_squares).
+# EXACT_RCOND keeps every direction the data determine, reaching the least-squares optimum.
+# MODEL_RCOND also leaves out directions that vary less than 1/1000 of the strongest one: with few
+# grid points, products such as sp*latitude are almost collinear on the grid but not at stations,
+# so weakly determined combinations would extrapolate wildly to station inputs. No penalty term
+# is added; the fit is the minimum-norm least-squares solution at that numerical rank.
+EXACT_RCOND = 1e-10
+MODEL_RCOND = 1e-3
+
 
 def features_complete(df: DataFrame, features: list[str] = FEATURES) -> Column:
     """True when none of the model inputs is null or NaN."""
@@ -45,10 +54,11 @@ def scaler() -> StandardScaler:
     return StandardScaler(withMean=False, withStd=True, inputCol="poly", outputCol="scaled")
 
 
-def model_pipeline(degree: int = 2) -> Pipeline:
-    """Assemble, expand to all monomials up to ``degree``, scale, and fit exact least squares."""
+def model_pipeline(degree: int = 2, rcond: float = MODEL_RCOND) -> Pipeline:
+    """Assemble, expand to all monomials up to ``degree``, scale, and fit least squares."""
     return Pipeline(stages=[assembler(), expansion(degree), scaler(),
-                            ExactLeastSquares(featuresCol="scaled", labelCol=LABEL, predictionCol=PREDICTION)])
+                            ExactLeastSquares(featuresCol="scaled", labelCol=LABEL, predictionCol=PREDICTION,
+                                              rcond=rcond)])
 
 
 def split_column(date_unix: str = "date_unix") -> Column:
@@ -68,8 +78,8 @@ def split(frame: DataFrame) -> tuple[DataFrame, DataFrame]:
             tagged.where(F.col("_split") == "test").drop("_split"))
 
 
-def fit(frame: DataFrame, degree: int = 2) -> PipelineModel:
-    return model_pipeline(degree).fit(frame)
+def fit(frame: DataFrame, degree: int = 2, rcond: float = MODEL_RCOND) -> PipelineModel:
+    return model_pipeline(degree, rcond).fit(frame)
 
 
 def predict(model: PipelineModel, frame: DataFrame, out: str = LABEL) -> DataFrame:

@@ -70,7 +70,7 @@ def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit least squares on every training row and report the training RMSE."""
     frame = training_frame(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = mp.fit(frame)
+        model = mp.fit(frame, rcond=mp.EXACT_RCOND)
         scored = mp.predict(model, frame.withColumnRenamed(ts.LABEL, "label"))
         row = metrics.regression_metrics(scored, prediction=ts.LABEL, label="label").first()
         return _one_row(spark, {"n_rows": row["n"], "train_rmse": row["rmse"]}, "n_rows bigint, train_rmse double")
