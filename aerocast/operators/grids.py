@@ -81,7 +81,8 @@ def explode_points(messages: DataFrame) -> DataFrame:
     zipped = F.arrays_zip(F.slice("latitudes", 1, n).alias("latitude"), F.slice("longitudes", 1, n).alias("longitude"),
                           F.slice("values", 1, n).alias("value"))
     return m.select(*MESSAGE_HEADER, F.posexplode(zipped).alias("pos", "pt")).select(
-        *MESSAGE_HEADER, F.col("pos").cast("int").alias("pos"), F.col("pt.latitude").alias("latitude"),
+        "path", "message_no", F.col("pos").cast("int").alias("pos"), *MESSAGE_HEADER[2:],
+        F.col("pt.latitude").alias("latitude"),
         F.col("pt.longitude").alias("longitude"), F.col("pt.value").alias("value"))
 
 

@@ -52,14 +52,34 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
     return df.where(cond)
 
 
+# Added to a complete row's value so that it outranks every incomplete copy of the same hour.
+COMPLETE_BONUS = 1e4
+
+
+def copy_preference(value: str = "t2m", variables: list[str] = VARIABLES) -> Column:
+    """Which of several rows for one (place, hour) supplies it: a single double, higher wins.
+
+    A complete row (no variable null or NaN) beats an incomplete one, then the larger ``value``;
+    a row whose ``value`` is null or NaN ranks last. Being one fixed-width number, it keeps the
+    de-duplication a hash aggregate.
+    """
+    complete = F.lit(True)
+    for c in variables:
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    v = F.col(value)
+    bonus = F.when(complete, F.lit(COMPLETE_BONUS)).otherwise(F.lit(0.0))
+    return F.when(v.isNull() | F.isnan(v), F.lit(-1e300)).otherwise(v + bonus)
+
+
+
 def exact_hour_lags(history: DataFrame, value: str = "t2m", lags: tuple[int, ...] = LAG_HOURS,
                     lead: int = 1, keys: list[str] = PLACE, time_col: str = "date_unix",
                     step: int = HOUR_SECONDS, carry: list[str] | None = None) -> DataFrame:
     """One row per (place, hour) present, with ``value`` k steps back (``2t_lag_kh``) and ``lead`` ahead.
 
-    Repeated (place, hour) rows count once: the row with the greatest ``value`` supplies the hour
-    (NaN counts as greatest, null as least), and the same pick feeds the lags of later hours, so a
-    row's value and its use as a lag always agree.
+    Repeated (place, hour) rows count once; ``copy_preference`` picks the row that supplies the
+    hour, and the same pick feeds the lags and label of neighbouring hours, so a row's value and
+    its use as a lag always agree.
     """
     carry = carry if carry is not None else [c for c in VARIABLES if c != value]
     # Copy k = 0 is the row itself; copy k > 0 is this row seen as the k-step lag of hour t + k*step;
@@ -68,19 +88,17 @@ def exact_hour_lags(history: DataFrame, value: str = "t2m", lags: tuple[int, ...
     copies = F.explode(F.array(*[
         F.struct(F.lit(k).alias("k"), (F.col(time_col) + F.lit(k * step)).alias("target"))
         for k in offsets]))
-    exploded = history.select(*keys, *carry, value, copies.alias("c")).select(
-        *keys, *carry, value, F.col("c.k").alias("k"), F.col("c.target").alias(time_col))
-
-    order = F.coalesce(F.col(value), F.lit(float("-inf")))
-    is_self = F.col("k") == 0
+    exploded = history.select(*keys, *carry, value, copy_preference(value).alias("_pref"), copies.alias("c")).select(
+        *keys, *carry, value, "_pref", F.col("c.k").alias("k"), F.col("c.target").alias(time_col))
 
-    def pick(c: str) -> Column:
-        return F.max_by(F.when(is_self, F.col(c)), F.when(is_self, order))
+    def pick(c: str, k: int) -> Column:
+        hit = F.col("k") == k
+        return F.max_by(F.when(hit, F.col(c)), F.when(hit, F.col("_pref")))
 
-    aggs = [F.count_if(is_self).alias("_present"), F.max(F.when(is_self, F.col(value))).alias(value)]
-    aggs += [pick(c).alias(c) for c in carry]
-    aggs += [F.max(F.when(F.col("k") == k, F.col(value))).alias(f"2t_lag_{k}h") for k in lags]
-    aggs += [F.max(F.when(F.col("k") == -lead, F.col(value))).alias(LABEL)]
+    aggs = [F.count_if(F.col("k") == 0).alias("_present"), pick(value, 0).alias(value)]
+    aggs += [pick(c, 0).alias(c) for c in carry]
+    aggs += [pick(value, k).alias(f"2t_lag_{k}h") for k in lags]
+    aggs += [pick(value, -lead).alias(LABEL)]
     grouped = exploded.groupBy(time_col, *keys).agg(*aggs)
     return grouped.where(F.col("_present") > 0).drop("_present")
 

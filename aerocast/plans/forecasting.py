@@ -195,3 +195,74 @@ def batch_score_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = mp.predict(model, training_frame_compat(spark, data_dir).withColumnRenamed(ts.LABEL, "label"),
                         out="prediction")
     return scored.select(*mp.KEY, "t2m", "label", "prediction")
+
+
+# DuckDB statements of the same results, over the tables registered as views; tests compare them.
+_PREF_SQL = """CASE WHEN t2m IS NULL OR isnan(t2m) THEN -1e300
+       ELSE t2m + CASE WHEN u10 IS NOT NULL AND v10 IS NOT NULL AND msl IS NOT NULL AND sp IS NOT NULL
+                        AND ssrd IS NOT NULL AND tcc IS NOT NULL AND NOT (isnan(u10) OR isnan(v10) OR isnan(t2m)
+                        OR isnan(msl) OR isnan(sp) OR isnan(ssrd) OR isnan(tcc)) THEN 10000 ELSE 0 END END"""
+
+_EXACT_LAGS_SQL = """
+WITH r AS (SELECT *, """ + _PREF_SQL + """ AS pref FROM reanalysis_hourly),
+h AS (
+  SELECT date_unix, latitude, longitude, arg_max_null(u10, pref) AS u10, arg_max_null(v10, pref) AS v10,
+         arg_max_null(t2m, pref) AS t2m, arg_max_null(msl, pref) AS msl, arg_max_null(sp, pref) AS sp,
+         arg_max_null(ssrd, pref) AS ssrd, arg_max_null(tcc, pref) AS tcc
+  FROM r GROUP BY ALL
+), lagged AS (
+  SELECT h.*, f.t2m AS "2t_future_1h", l1.t2m AS "2t_lag_1h", l2.t2m AS "2t_lag_2h", l3.t2m AS "2t_lag_3h"
+  FROM h
+  LEFT JOIN h f ON f.latitude = h.latitude AND f.longitude = h.longitude AND f.date_unix = h.date_unix + 3600
+  LEFT JOIN h l1 ON l1.latitude = h.latitude AND l1.longitude = h.longitude AND l1.date_unix = h.date_unix - 3600
+  LEFT JOIN h l2 ON l2.latitude = h.latitude AND l2.longitude = h.longitude AND l2.date_unix = h.date_unix - 7200
+  LEFT JOIN h l3 ON l3.latitude = h.latitude AND l3.longitude = h.longitude AND l3.date_unix = h.date_unix - 10800
+)"""
+
+_FEATURES_SQL = """
+  SELECT date_unix, latitude, longitude, u10, v10, t2m, msl, sp, ssrd, tcc, "2t_future_1h", "2t_lag_1h",
+         "2t_lag_2h", "2t_lag_3h",
+         date_unix % 86400 AS time_of_day, sin(2 * pi() * (date_unix % 86400) / 86400) AS sine_day,
+         cos(2 * pi() * (date_unix % 86400) / 86400) AS cosine_day,
+         date_unix % 31536000 AS time_of_year, sin(2 * pi() * (date_unix % 31536000) / 31536000) AS sine_year,
+         cos(2 * pi() * (date_unix % 31536000) / 31536000) AS cosine_year,
+         sqrt(u10 * u10 + v10 * v10) AS wind_speed, {direction} AS wind_deg
+  FROM lagged"""
+
+_COMPLETE_SQL = """
+SELECT * FROM features
+WHERE NOT (isnan(u10) OR isnan(v10) OR isnan(t2m) OR isnan(msl) OR isnan(sp) OR isnan(ssrd) OR isnan(tcc)
+        OR isnan("2t_future_1h") OR isnan("2t_lag_1h") OR isnan("2t_lag_2h") OR isnan("2t_lag_3h")
+        OR isnan(wind_speed) OR isnan(wind_deg))
+  AND u10 IS NOT NULL AND v10 IS NOT NULL AND t2m IS NOT NULL AND msl IS NOT NULL AND sp IS NOT NULL
+  AND ssrd IS NOT NULL AND tcc IS NOT NULL AND "2t_future_1h" IS NOT NULL AND "2t_lag_1h" IS NOT NULL
+  AND "2t_lag_2h" IS NOT NULL AND "2t_lag_3h" IS NOT NULL"""
+
+TRAINING_FRAME_SQL = (_EXACT_LAGS_SQL + ", features AS (" + _FEATURES_SQL.format(
+    direction="((270 - degrees(atan2(v10, u10))) % 360 + 360) % 360") + ")" + _COMPLETE_SQL)
+
+DROP_INCOMPLETE_SQL = """
+SELECT * FROM reanalysis_hourly
+WHERE date_unix IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND u10 IS NOT NULL
+  AND v10 IS NOT NULL AND t2m IS NOT NULL AND msl IS NOT NULL AND sp IS NOT NULL AND ssrd IS NOT NULL
+  AND tcc IS NOT NULL AND NOT (isnan(latitude) OR isnan(longitude) OR isnan(u10) OR isnan(v10) OR isnan(t2m)
+  OR isnan(msl) OR isnan(sp) OR isnan(ssrd) OR isnan(tcc))"""
+
+WIND_FEATURES_SQL = """
+SELECT date_unix, latitude, longitude, sqrt(u10 * u10 + v10 * v10) AS wind_speed,
+       ((270 - degrees(atan2(v10, u10))) % 360 + 360) % 360 AS wind_deg,
+       ((degrees(atan2(v10, u10)) + 180) % 360 + 360) % 360 AS wind_deg_compat
+FROM reanalysis_hourly"""
+
+PERSISTENCE_BASELINE_SQL = "WITH tf AS (" + TRAINING_FRAME_SQL + """)
+SELECT latitude, longitude, count(*) AS n, sqrt(avg(("2t_future_1h" - t2m) ^ 2)) AS rmse,
+       avg(abs("2t_future_1h" - t2m)) AS mae,
+       CASE WHEN var_pop("2t_future_1h") * count(*) <> 0
+            THEN 1 - sum(("2t_future_1h" - t2m) ^ 2) / (var_pop("2t_future_1h") * count(*)) END AS r2
+FROM tf GROUP BY latitude, longitude"""
+
+REGRESSION_METRICS_SQL = "WITH tf AS (" + TRAINING_FRAME_SQL + """)
+SELECT count(*) AS n, CASE WHEN count(*) > 0 THEN sqrt(avg(("2t_future_1h" - t2m) ^ 2)) END AS rmse,
+       CASE WHEN var_pop("2t_future_1h") * count(*) <> 0
+            THEN 1 - sum(("2t_future_1h" - t2m) ^ 2) / (var_pop("2t_future_1h") * count(*)) END AS r2
+FROM tf WHERE t2m IS NOT NULL AND "2t_future_1h" IS NOT NULL"""
