@@ -16,7 +16,7 @@ from aerocast.functions.calendar import (
 )
 from aerocast.functions.weather import hpa_to_pa, percent_to_fraction, solar_radiation, total_precipitation
 from aerocast.operators.joins import broadcast_if_small
-from aerocast.sources.payloads import parsed_payloads, typed_body_columns
+from aerocast.sources.payloads import REQUIRED_FIELDS, parsed_payloads
 
 EXTRACT_COLUMNS = ["lon", "lat", "wind_speed", "wind_deg", "temperature", "sea_level_pressure",
                    "suface_pressure", "humidity", "cloudiness", "rain", "snow", "time_unix_format", "timezone"]
@@ -24,12 +24,41 @@ OBSERVATION_COLUMNS = ["longitude", "latitude", "wind_speed", "wind_deg", "2t",
                        "tcc", "tp", "ssrd", "date_unix"]
 
 
+STATUSES = ["ok", "empty", "malformed", "missing"]
+
+
+def _code(value: Column, names: list[str]) -> Column:
+    """Index of ``value`` in ``names`` (null stays null)."""
+    out = F.lit(None).cast("int")
+    for i, n in enumerate(names):
+        out = F.when(value == n, F.lit(i)).otherwise(out)
+    return out
+
+
+def _name(code: Column, names: list[str]) -> Column:
+    """``names[code]``, null for a null code."""
+    return F.when(code.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), code + 1))
+
+
 def validated(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id: envelope, parsed body ``p``, ``status`` and ``field``."""
-    parsed = parsed_payloads(payloads).select("payload_id", "station_id", "received_at", "p", "status", "field")
-    # Rows sharing a payload_id are copies, so whole-row distinct removes them with a hash aggregate
-    # whose map-side partial step collapses even a huge block of copies before the shuffle.
-    return parsed.distinct()
+    """One row per payload_id: envelope, ``status``, ``field`` and the thirteen extracted fields.
+
+    The body is parsed once per row into flat fixed-width columns (status and field as small codes);
+    copies of a payload_id, which are identical, then collapse in a hash aggregate keyed by
+    payload_id whose map-side partial step removes even a huge block of copies before the shuffle.
+    Filters on the status apply to the aggregate's output, so they never pull the JSON parse into a
+    filter where it would run once per referenced field.
+    """
+    parsed = parsed_payloads(payloads)
+    extract = extract_columns("p")
+    flat = parsed.select("payload_id", "station_id", "received_at",
+                         _code(F.col("status"), STATUSES).alias("_status"),
+                         _code(F.col("field"), REQUIRED_FIELDS).alias("_field"),
+                         *[c.alias(n) for n, c in extract.items()])
+    values = ["station_id", "received_at", "_status", "_field", *extract]
+    one = flat.groupBy("payload_id").agg(*[F.first(c).alias(c) for c in values])
+    return one.select("payload_id", "station_id", "received_at", _name(F.col("_status"), STATUSES).alias("status"),
+                      _name(F.col("_field"), REQUIRED_FIELDS).alias("field"), *extract)
 
 
 def validation_report(payloads: DataFrame) -> DataFrame:
@@ -39,8 +68,10 @@ def validation_report(payloads: DataFrame) -> DataFrame:
 
 def rejects(payloads: DataFrame) -> DataFrame:
     """Payloads that are not usable, with their body and reason, each payload_id once."""
-    bad = parsed_payloads(payloads).where(F.col("status") != "ok")
-    return bad.select("payload_id", "station_id", "received_at", "body", "status", "field").distinct()
+    report = validated(payloads).where(F.col("status") != "ok").select("payload_id", "status", "field")
+    bodies = payloads.select("payload_id", "station_id", "received_at", "body")
+    # Rejects are a small share of payloads; only their bodies are joined back and shuffled.
+    return bodies.join(report, "payload_id", "left_semi").dropDuplicates(["payload_id"]).join(report, "payload_id")
 
 
 def reject_report(payloads: DataFrame) -> DataFrame:
@@ -67,9 +98,7 @@ def extract_columns(p: str = "p") -> dict[str, Column]:
 
 def extracted(payloads: DataFrame) -> DataFrame:
     """Valid payloads flattened to the thirteen fields, each payload_id once."""
-    v = validated(payloads).where(F.col("status") == "ok")
-    return v.select("payload_id", "station_id", "received_at",
-                    *[c.alias(n) for n, c in extract_columns("p").items()])
+    return validated(payloads).where(F.col("status") == "ok").drop("status", "field")
 
 
 def local_time_columns() -> dict[str, Column]:

@@ -64,10 +64,12 @@ def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch form of the payload source: envelope plus the body parsed against the API schema."""
-    v = obs.validated(tables.payloads(spark, data_dir))
+    from aerocast.sources.payloads import parsed_payloads
+    parsed = parsed_payloads(tables.payloads(spark, data_dir))
     usable = F.col("status").isin("ok", "missing")
-    return v.select("payload_id", "station_id", "received_at",
-                    *[F.when(usable, c).alias(n) for n, c in typed_body_columns("p").items()])
+    cols = parsed.select("payload_id", "station_id", "received_at",
+                         *[F.when(usable, c).alias(n) for n, c in typed_body_columns("p").items()])
+    return cols.dropDuplicates(["payload_id"])
 
 
 # DuckDB statements of the same results, over the tables registered as views; tests compare them.

@@ -47,8 +47,9 @@ def status_columns(parsed: str = "p", body: str = "body") -> dict[str, Column]:
 
 
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
-    """Payload envelope plus the parsed body ``p`` and its validation status."""
-    with_p = payloads.withColumn("p", parse_body("body"))
+    """Payload envelope plus the parsed body ``p`` (parsed once per row) and its validation status."""
+    from aerocast.sources.topics import with_parsed
+    with_p = with_parsed(payloads, parse_body("body"), "p")
     return with_p.withColumns(status_columns("p", "body"))
 
 

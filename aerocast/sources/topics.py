@@ -35,6 +35,17 @@ def parse_object(value: str | Column, schema: str) -> Column:
     return F.from_json(v, schema, {"columnNameOfCorruptRecord": "_corrupt"})
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Adds ``name`` = ``parsed``, evaluated once per row.
+
+    The value is produced by a one-element generator. When Catalyst pushes a filter through a
+    projection it substitutes the projected expression at every reference, so a filter on several
+    parsed fields would parse the text once per field; a generator's output is a plain attribute
+    that filters cannot see through.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def is_json_object(value: str | Column, parsed: str) -> Column:
     """True when the text is a complete JSON object (a type mismatch in a field does not matter)."""
     v = F.col(value) if isinstance(value, str) else value
@@ -44,14 +55,14 @@ def is_json_object(value: str | Column, parsed: str) -> Column:
 
 def decode_observations(topic: DataFrame) -> DataFrame:
     """Topic rows plus ``o`` (the parsed value), ``is_object`` and ``date_unix`` (BIGINT or null)."""
-    parsed = topic.withColumn("o", parse_object("value", OBSERVATION_SCHEMA))
+    parsed = with_parsed(topic, parse_object("value", OBSERVATION_SCHEMA), "o")
     return parsed.withColumns({"is_object": is_json_object("value", "o"),
                                "date_unix": F.col("o.date_unix").cast("bigint")})
 
 
 def decode_lag_records(topic: DataFrame) -> DataFrame:
     """offset plus the 15 lag-record fields; a value that is not a complete JSON object gives nulls."""
-    parsed = topic.withColumn("r", parse_object("value", LAG_RECORD_SCHEMA))
+    parsed = with_parsed(topic, parse_object("value", LAG_RECORD_SCHEMA), "r")
     ok = is_json_object("value", "r")
     cols = []
     for f in LAG_RECORD_FIELDS:
