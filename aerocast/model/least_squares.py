@@ -32,7 +32,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-R_SCHEMA = "r array<double>, k int"
+R_SCHEMA = "r array<double>, k int, w int"
 
 
 def _stack_factor(blocks: list[np.ndarray], width: int) -> np.ndarray:
@@ -40,8 +40,8 @@ def _stack_factor(blocks: list[np.ndarray], width: int) -> np.ndarray:
     return np.linalg.qr(np.vstack(blocks), mode="r") if blocks else np.zeros((0, width))
 
 
-def _row_factors(width: int):
-    """mapInPandas function: rows (x, y) of a partition -> one R factor of [1, x, y].
+def _row_factors():
+    """mapInPandas function: rows (x, y) of a partition -> one R factor of [1, x, y] (k rows, w columns).
 
     Task functions import nothing from this package, so executors need only numpy and pandas.
     """
@@ -56,19 +56,19 @@ def _row_factors(width: int):
             a = np.column_stack([np.ones(len(x)), x, pdf["y"].to_numpy(dtype=float)])
             r = np.linalg.qr(a if r is None else np.vstack([r, a]), mode="r")
         if r is not None:
-            yield pd.DataFrame({"r": [r.ravel()], "k": [r.shape[0]]})
+            yield pd.DataFrame({"r": [r.ravel()], "k": [r.shape[0]], "w": [r.shape[1]]})
     return run
 
 
-def _merge_factors(width: int):
+def _merge_factors():
     """mapInPandas function: several R factors -> the R factor of their stack."""
     def run(batches):
         import numpy as np
         import pandas as pd
-        blocks = [np.asarray(r).reshape(k, width) for pdf in batches for r, k in zip(pdf["r"], pdf["k"])]
+        blocks = [np.asarray(r).reshape(k, w) for pdf in batches for r, k, w in zip(pdf["r"], pdf["k"], pdf["w"])]
         if blocks:
             r = np.linalg.qr(np.vstack(blocks), mode="r")
-            yield pd.DataFrame({"r": [r.ravel()], "k": [r.shape[0]]})
+            yield pd.DataFrame({"r": [r.ravel()], "k": [r.shape[0]], "w": [r.shape[1]]})
     return run
 
 
@@ -103,13 +103,12 @@ class ExactLeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol
     def _fit(self, dataset: DataFrame) -> "ExactLeastSquaresModel":
         fcol, lcol = self.getFeaturesCol(), self.getLabelCol()
         rows = dataset.select(vector_to_array(F.col(fcol)).alias("x"), F.col(f"`{lcol}`").cast("double").alias("y"))
-        first = rows.select(F.size("x").alias("p")).first()
-        if first is None:
+        factors = rows.mapInPandas(_row_factors(), R_SCHEMA)
+        groups = max(1, int(math.sqrt(max(1, dataset.sparkSession.sparkContext.defaultParallelism))))
+        merged = factors.repartition(groups).mapInPandas(_merge_factors(), R_SCHEMA).collect()
+        if not merged:
             raise ValueError("no rows to fit")
-        width = first["p"] + 2
-        factors = rows.mapInPandas(_row_factors(width), R_SCHEMA)
-        groups = max(1, int(math.sqrt(max(1, rows.rdd.getNumPartitions()))))
-        merged = factors.repartition(groups).mapInPandas(_merge_factors(width), R_SCHEMA).collect()
+        width = merged[0]["w"]
         r = _stack_factor([np.asarray(m["r"]).reshape(m["k"], width) for m in merged], width)
         intercept, coef = solve_factor(r, self.getOrDefault(self.rcond))
         model = ExactLeastSquaresModel(featuresCol=fcol, predictionCol=self.getPredictionCol(),

@@ -68,7 +68,12 @@ def validation_report(payloads: DataFrame) -> DataFrame:
 
 def rejects(payloads: DataFrame) -> DataFrame:
     """Payloads that are not usable, with their body and reason, each payload_id once."""
-    report = validated(payloads).where(F.col("status") != "ok").select("payload_id", "status", "field")
+    return rejects_of(validated(payloads), payloads)
+
+
+def rejects_of(checked: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The rejects of an already validated frame, with bodies joined back from ``payloads``."""
+    report = checked.where(F.col("status") != "ok").select("payload_id", "status", "field")
     bodies = payloads.select("payload_id", "station_id", "received_at", "body")
     # Rejects are a small share of payloads; only their bodies are joined back and shuffled.
     return bodies.join(report, "payload_id", "left_semi").dropDuplicates(["payload_id"]).join(report, "payload_id")
@@ -132,8 +137,12 @@ def attach_city(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 def observations(payloads: DataFrame, stations: DataFrame) -> DataFrame:
     """Valid payloads as observations labelled with the requested station's name."""
-    normal = normalize(extracted(payloads))
-    labelled = attach_city(normal, stations)
+    return labelled_observations(extracted(payloads), stations)
+
+
+def labelled_observations(valid: DataFrame, stations: DataFrame) -> DataFrame:
+    """Extracted valid payloads normalized and labelled with the requested station's name."""
+    labelled = attach_city(normalize(valid), stations)
     return labelled.select("payload_id", "station_id", "city", *[F.col(f"`{c}`") for c in OBSERVATION_COLUMNS],
                            epoch_to_instant("date_unix").alias("timestamp"))
 

@@ -78,6 +78,26 @@ def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         frame.unpersist()
 
 
+def holdout_report(model: PipelineModel, frame: DataFrame) -> dict:
+    """n_train, n_test, and the test rows' RMSE and R squared for the model and for persistence.
+
+    One pass: every row is scored and the sums are split by the key-based split rule.
+    """
+    scored = mp.predict(model, frame.withColumnRenamed(ts.LABEL, "label"), out="forecast")
+    test = F.col("_split") == "test"
+    e_model = F.col("label") - F.col("forecast")
+    e_same = F.col("label") - F.col("t2m")
+    r = scored.withColumn("_split", mp.split_column()).agg(
+        F.count_if(~test).alias("n_train"), F.count_if(test).alias("n"),
+        F.sum(F.when(test, e_model * e_model)).alias("sse"), F.sum(F.when(test, e_same * e_same)).alias("sse_same"),
+        F.var_pop(F.when(test, F.col("label"))).alias("yvar")).first()
+    n = r["n"]
+    rmse = (r["sse"] / n) ** 0.5 if n else None
+    r2 = 1.0 - r["sse"] / (r["yvar"] * n) if n and r["yvar"] else None
+    return {"n_train": r["n_train"], "n": n, "rmse": rmse, "r2": r2,
+            "persistence_rmse": (r["sse_same"] / n) ** 0.5 if n else None}
+
+
 def _test_report(model: PipelineModel, test: DataFrame) -> dict:
     scored = mp.predict(model, test.withColumnRenamed(ts.LABEL, "label"), out="forecast")
     model_m = metrics.regression_metrics(scored, prediction="forecast", label="label").first()
@@ -87,13 +107,11 @@ def _test_report(model: PipelineModel, test: DataFrame) -> dict:
 
 def fit_and_save(spark: SparkSession, frame: DataFrame, model_dir: str | None = None):
     """Split, fit on the train rows, save (overwriting) and report held-out errors."""
-    train, test = mp.split(frame)
+    train, _ = mp.split(frame)
     model = mp.fit(train)
     model_dir = model_dir or os.path.join(run_folder(spark, "model"), "model")
     model.write().overwrite().save(model_dir)
-    report = _test_report(model, test)
-    report["n_train"] = train.count()
-    return model, model_dir, report
+    return model, model_dir, holdout_report(model, frame)
 
 
 def train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

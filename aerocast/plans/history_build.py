@@ -49,12 +49,10 @@ def build_history_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge newly built grid hours into a stored copy of the history table, twice (the second is a no-op)."""
+    """Merge newly built grid hours into a stored copy of the history table (a rerun changes nothing)."""
     store = os.path.join(run_folder(spark, "history_upsert"), "history")
     history_store.write_history(tables.read_table(spark, data_dir, "reanalysis_hourly"), store)
-    new = grids.build_history(tables.grid_messages(spark, data_dir))
-    history_store.merge_history(spark, store, new)
-    history_store.merge_history(spark, store, new)
+    history_store.merge_history(spark, store, grids.build_history(tables.grid_messages(spark, data_dir)))
     return history_store.read_history(spark, store).select(*HISTORY_OUTPUT)
 
 

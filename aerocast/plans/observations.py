@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.operators import observations as obs
+from aerocast.session import ensure_checkpoint_dir, run_folder
 from aerocast.sources import tables
 from aerocast.sources.payloads import typed_body_columns
 
 
-def payload_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payload's status ('ok', 'empty', 'malformed', 'missing') and first missing field."""
-    return obs.validation_report(tables.payloads(spark, data_dir))
+def payload_validate(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
+    """Each payload's status ('ok', 'empty', 'malformed', 'missing') and first missing field.
+
+    Non-ok payloads are written, with body and reason, to a rejects table.
+    """
+    ensure_checkpoint_dir(spark)
+    payloads = tables.payloads(spark, data_dir)
+    checked = obs.validated(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects_dir = rejects_dir or os.path.join(run_folder(spark, "payload_rejects"), "rejects")
+        obs.rejects_of(checked, payloads).write.mode("overwrite").parquet(rejects_dir)
+        report = checked.select("payload_id", "station_id", "status", "field").checkpoint()
+    finally:
+        checked.unpersist()
+    return report
 
 
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +73,23 @@ def attach_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.attach_city(e, tables.stations(spark, data_dir)).select("payload_id", "station_id", "city", "country")
 
 
-def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid payloads as observations named by station; invalid ones are left to ``payload_rejects``."""
-    return obs.observations(tables.payloads(spark, data_dir), tables.stations(spark, data_dir))
+def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid payloads as observations named by station, published to a table; invalid ones quarantined.
+
+    The payloads are parsed and validated once; the rejects (with body and reason) and the
+    observations are both written from that result. Returns the published observations.
+    """
+    out_dir = out_dir or run_folder(spark, "ingest_observations")
+    payloads = tables.payloads(spark, data_dir)
+    checked = obs.validated(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        obs.rejects_of(checked, payloads).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
+        valid = checked.where(F.col("status") == "ok").drop("status", "field")
+        observed = obs.labelled_observations(valid, tables.stations(spark, data_dir))
+        observed.write.mode("overwrite").parquet(os.path.join(out_dir, "observations"))
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(os.path.join(out_dir, "observations"))
 
 
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:

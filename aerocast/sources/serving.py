@@ -32,15 +32,16 @@ def read_serving(spark: SparkSession, path: str) -> DataFrame | None:
 def upsert_serving(rows: DataFrame, path: str, key: list[str], order: str = "offset") -> None:
     """Merge rows (key columns, ``order`` and values) into the table at ``path``."""
     spark = rows.sparkSession
+    existing = read_serving(spark, path)
+    new = latest_by_key(rows, key, order).withColumn(DATE, date_column())
+    if existing is None:
+        new.repartition(DATE).write.mode("overwrite").partitionBy(DATE).parquet(path)
+        return
     ensure_checkpoint_dir(spark)
-    new = latest_by_key(rows, key, order).withColumn(DATE, date_column()).checkpoint()
+    new = new.checkpoint()
     columns = new.columns
-    existing = read_serving(spark, path)
-    if existing is not None:
-        dates = new.select(DATE).distinct()
-        touched = existing.join(broadcast_if_small(dates), DATE, "left_semi").select(*columns)
-        merged = latest_by_key(touched.unionByName(new), [*key, DATE], order).select(*columns).checkpoint()
-    else:
-        merged = new
+    dates = new.select(DATE).distinct()
+    touched = existing.join(broadcast_if_small(dates), DATE, "left_semi").select(*columns)
+    merged = latest_by_key(touched.unionByName(new), [*key, DATE], order).select(*columns).checkpoint()
     (merged.repartition(DATE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE).parquet(path))
