@@ -8,16 +8,18 @@ Two ways to take lags from the hourly history:
   gathers them. No window ever holds a whole place, duplicate hours collapse in the map-side partial
   aggregate, and a hot place spreads over many tasks.
 - ``row_offset_lags`` takes the k-th previous row of the place, however far back in time, as the
-  history export's training step did. It needs an ordered window per place.
+  history export's training step did. Rows are numbered within their place by a distributed
+  range sort, and the same shift-and-aggregate runs on (place, row number).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerocast.functions.calendar import calendar_columns
 from aerocast.functions.weather import wind_direction, wind_direction_compat, wind_speed
+from aerocast.operators.numbering import number_within
 
 PLACE = ["latitude", "longitude"]
 HOUR_SECONDS = 3600
@@ -107,13 +109,28 @@ def row_offset_lags(history: DataFrame, value: str = "t2m", lags: tuple[int, ...
                     lead: int = 1, keys: list[str] = PLACE, time_col: str = "date_unix") -> DataFrame:
     """Every row, repeats included, with the value of the k-th previous and the next row of its place.
 
-    Rows tied on time are ordered arbitrarily. Lags may be older than their names say.
+    Rows tied on time are ordered arbitrarily. Lags may be older than their names say. Rows are
+    numbered within their place by ``number_within`` (distributed, no place gathered into one task)
+    and the offsets are then a shift-and-aggregate on (place, row number).
     """
-    w = Window.partitionBy(*keys).orderBy(time_col)
-    return history.select(
-        "*",
-        F.lead(value, lead).over(w).alias(LABEL),
-        *[F.lag(value, k).over(w).alias(f"2t_lag_{k}h") for k in lags])
+    numbered = number_within(history, keys, [time_col], name="_rn")
+    offsets = [0, *lags, -lead]
+    copies = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), (F.col("_rn") + F.lit(k)).alias("target"))
+                                 for k in offsets]))
+    carry = [c for c in history.columns if c not in keys]
+    x = numbered.select(*keys, *carry, copies.alias("c")).select(
+        *keys, *carry, F.col("c.k").alias("k"), F.col("c.target").alias("_target"))
+
+    def at(c: str, k: int) -> Column:
+        # each (place, row number) holds exactly one row, so any aggregate returns its value
+        return F.max_by(F.when(F.col("k") == k, F.col(c)), F.when(F.col("k") == k, F.lit(1)))
+
+    aggs = [F.count_if(F.col("k") == 0).alias("_present")]
+    aggs += [at(c, 0).alias(c) for c in carry]
+    aggs += [at(value, -lead).alias(LABEL)]
+    aggs += [at(value, k).alias(f"2t_lag_{k}h") for k in lags]
+    grouped = x.groupBy(*keys, "_target").agg(*aggs)
+    return grouped.where(F.col("_present") > 0).select(*history.columns, LABEL, *[f"2t_lag_{k}h" for k in lags])
 
 
 def add_model_columns(df: DataFrame, compat: bool = False) -> DataFrame:

@@ -191,3 +191,25 @@ def test_running_max_matches_brute_force(spark):
     for i, v in enumerate(vals):
         best = max(best, v)
         assert out[i] == best
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_row_offset_lags_match_a_window(spark, data_root, folder):
+    import duckdb
+    import os
+    from tests.compare import assert_same_rows
+    hist = spark.read.parquet(os.path.join(data_root, folder, "reanalysis_hourly.parquet"))
+    unique = hist.dropDuplicates(["date_unix", "latitude", "longitude"]).repartition(5)
+    got = timeseries.row_offset_lags(unique)
+    con = duckdb.connect()
+    con.register("h", unique.toPandas())
+    sql = """SELECT *, lead(t2m) OVER w AS "2t_future_1h", lag(t2m, 1) OVER w AS "2t_lag_1h",
+                    lag(t2m, 2) OVER w AS "2t_lag_2h", lag(t2m, 3) OVER w AS "2t_lag_3h"
+             FROM h WINDOW w AS (PARTITION BY latitude, longitude ORDER BY date_unix)"""
+    assert_same_rows(got, con, sql, 0.0)
+
+
+def test_row_offset_lags_keep_repeats(spark, data_root):
+    import os
+    hist = spark.read.parquet(os.path.join(data_root, "odd", "reanalysis_hourly.parquet"))
+    assert timeseries.row_offset_lags(hist).count() == hist.count()
