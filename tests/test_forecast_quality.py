@@ -45,3 +45,22 @@ def test_live_forecast_beats_persistence(spark, data_root):
                        (F.col("2t") - 273.15).alias("actual"))
     r = _skill(forecasts.dropDuplicates(["city", "date_unix"]), truth, ["city"])
     assert r["n"] > 0 and r["model"] < r["same"]
+
+
+def test_band_pairs_match_brute_force(spark):
+    from aerocast.operators.metrics import band_pairs
+    import random
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["A", "B", None]), rnd.randint(0, 40000), float(i)) for i in range(300)]
+    df = spark.createDataFrame(rows, "city string, date_unix long, v double")
+    got = sorted((r["l_v"], r["r_v"]) for r in band_pairs(df, df, ["city"], 2700, 4500).collect())
+    want = sorted((a[2], b[2]) for a in rows for b in rows if a[0] == b[0] and 2700 <= b[1] - a[1] <= 4500)
+    assert got == want
+
+
+def test_skill_by_station(spark, data_root):
+    out = serving.forecast_skill_by_station(spark, os.path.join(data_root, "sf0.01")).collect()
+    assert out and all(r["n"] > 0 for r in out)
+    total = sum(r["n"] * r["rmse"] ** 2 for r in out) / sum(r["n"] for r in out)
+    same = sum(r["n"] * r["persistence_rmse"] ** 2 for r in out) / sum(r["n"] for r in out)
+    assert total < same
