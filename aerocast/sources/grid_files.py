@@ -72,34 +72,41 @@ def arrow_message_decoder(content: bytes) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+MESSAGES_PER_BATCH = 16
+
+
 def scan_grid_messages(spark: SparkSession, root: str, decoder: Decoder = eccodes_decoder,
                        suffix: str = ".grib") -> DataFrame:
     """One row per decoded message of every grid file under ``root``, in file order.
 
     A file whose decoding fails gives its earlier messages and then one row carrying ``decode_error``
-    (other fields null); nothing after it. Files are decoded in parallel, one per task.
+    (other fields null); nothing after it. Grid files are not splittable, so the binary scan already
+    places each large file in a task of its own and the decode runs where the bytes were read (no
+    shuffle of file contents); decoded messages are handed back a few at a time, so a task never
+    holds a whole decoded file.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", f"*{suffix}").load(root).select("path", "content"))
-    n_files = files.count()
-    files = files.repartition(max(1, n_files), "path")
     fields = list(MESSAGE_FIELDS)
+    per_batch = MESSAGES_PER_BATCH
 
     def decode(batches):
         import pandas as pd
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                n = 0
+                out, n = [], 0
                 try:
                     for msg in decoder(bytes(content)):
                         n += 1
                         out.append({"path": path, "message_no": n, **{f: msg.get(f) for f in fields},
                                     "decode_error": None})
+                        if len(out) >= per_batch:
+                            yield pd.DataFrame(out)
+                            out = []
                 except Exception as exc:  # a decode error ends the file
                     out.append({"path": path, "message_no": n + 1, **{f: None for f in fields},
                                 "decode_error": f"{type(exc).__name__}: {exc}"})
-            if out:
-                yield pd.DataFrame(out)
+                if out:
+                    yield pd.DataFrame(out)
 
     return files.mapInPandas(decode, MESSAGE_SCHEMA)
