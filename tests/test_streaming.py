@@ -100,3 +100,21 @@ def test_warmup_stream_matches_batch_on_ordered_input(spark, tmp_path):
     batch = warmup_ops.warmup_lags(df)
     cols = ["city", "date_unix", "2t", "2t_lag_1h", "2t_lag_2h", "2t_lag_3h"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_compat_warmup_stream_matches_batch_for_one_city(spark, tmp_path):
+    import datetime
+    from aerocast.streaming import warmup_compat
+    rows = []
+    hours = [0, 1, 1, 2, 3, 3, 4, 6, 7, 8, 9, 9, 10, 11, 23, 24, 25, 26, 27]
+    for i, h in enumerate(hours):
+        t = 1704067200 + 3600 * h + 60 * (i % 50)
+        rows.append((i, 0, datetime.datetime(2024, 1, 1), None, f'{{"city":"A","date_unix":{t},"2t":{i}.5}}'))
+    df = spark.createDataFrame(rows, "offset long, partition int, timestamp timestamp, key string, value string")
+    landing = str(tmp_path / "topic")
+    _land(df, landing, "offset", [6, 12])
+    streamed = warmup_compat.compat_until_caught_up(spark, landing, str(tmp_path / "out"), max_files_per_trigger=1)
+    batch = warmup_ops.compat_lag_records(df)
+    cols = ["offset", "city", "window_start", "date_unix", "2t", "2t_lag_1h", "2t_lag_2h", "2t_lag_3h"]
+    assert batch.count() > 0
+    assert _rows(streamed, cols) == _rows(batch, cols)
