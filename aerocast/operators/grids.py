@@ -47,22 +47,27 @@ def valid_time(date: str = "dataDate", time: str = "dataTime", step: str = "step
 
 
 def decode_failures(messages: DataFrame) -> DataFrame:
-    """Per path: ``failed_at`` (first message_no with a decode error, or null) and its error text."""
+    """Per path: ``failed_at``, the first message_no with a decode error, or null."""
     err = F.col("decode_error").isNotNull()
-    return messages.groupBy("path").agg(
-        F.min(F.when(err, F.col("message_no"))).alias("failed_at"),
-        F.min_by(F.when(err, F.col("decode_error")), F.when(err, F.col("message_no"))).alias("error"))
+    return messages.groupBy("path").agg(F.min(F.when(err, F.col("message_no"))).alias("failed_at"))
 
 
 def decode_report(messages: DataFrame) -> DataFrame:
-    """Per path: messages kept, where decoding failed, how many were lost after, and the error."""
+    """Per path: messages kept, where decoding failed, how many were lost after, and the error.
+
+    Counts come from one hash aggregate over (path, message_no, error flag); the error text of the
+    failing message is joined back rather than carried through an aggregate.
+    """
     fails = decode_failures(messages)
     m = messages.select("path", "message_no", "decode_error").join(broadcast_if_small(fails), "path")
     kept = F.col("decode_error").isNull() & (F.col("failed_at").isNull() | (F.col("message_no") < F.col("failed_at")))
     lost = F.col("failed_at").isNotNull() & (F.col("message_no") > F.col("failed_at"))
-    return m.groupBy("path").agg(
-        F.count_if(kept).alias("n_kept"), F.first("failed_at").alias("failed_at"),
-        F.count_if(lost).alias("n_lost_after"), F.first("error").alias("error"))
+    counts = m.groupBy("path").agg(
+        F.count_if(kept).alias("n_kept"), F.min("failed_at").alias("failed_at"), F.count_if(lost).alias("n_lost_after"))
+    errors = (m.where(F.col("message_no") == F.col("failed_at")).where(F.col("decode_error").isNotNull())
+              .select("path", F.col("decode_error").alias("error")).distinct())
+    return counts.join(broadcast_if_small(errors), "path", "left").select(
+        "path", "n_kept", "failed_at", "n_lost_after", "error")
 
 
 def kept_messages(messages: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def rejects_of(checked: DataFrame, payloads: DataFrame) -> DataFrame:
     report = checked.where(F.col("status") != "ok").select("payload_id", "status", "field")
     bodies = payloads.select("payload_id", "station_id", "received_at", "body")
     # Rejects are a small share of payloads; only their bodies are joined back and shuffled.
-    return bodies.join(report, "payload_id", "left_semi").dropDuplicates(["payload_id"]).join(report, "payload_id")
+    # Rows sharing a payload_id are copies, so whole-row distinct removes them (a hash aggregate).
+    return bodies.join(report, "payload_id", "left_semi").distinct().join(report, "payload_id")
 
 
 def reject_report(payloads: DataFrame) -> DataFrame:
@@ -130,8 +131,11 @@ def normalize(extract: DataFrame) -> DataFrame:
 
 
 def attach_city(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Left join on station_id: the registry name (``city``) and country exactly as stored."""
-    dim = stations.select("station_id", F.col("name").alias("city"), "country").dropDuplicates(["station_id"])
+    """Left join on station_id: the registry name (``city``) and country exactly as stored.
+
+    station_id is the registry's unique key, so the join never multiplies readings.
+    """
+    dim = stations.select("station_id", F.col("name").alias("city"), "country")
     return rows.join(broadcast_if_small(dim), "station_id", "left")
 
 

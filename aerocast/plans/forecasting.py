@@ -195,11 +195,11 @@ def latest_point_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each grid point, the forecast from its newest scorable hour, valid one hour later."""
     scored = batch_score(spark, data_dir)
     newest = scored.groupBy(*ts.PLACE).agg(
-        F.max_by(F.struct("date_unix", "t2m", ts.LABEL), F.col("date_unix")).alias("r"))
+        F.max("date_unix").alias("date_unix"), F.max_by("t2m", "date_unix").alias("t2m"),
+        F.max_by(F.col(f"`{ts.LABEL}`"), F.col("date_unix")).alias(ts.LABEL))
     return newest.select(
-        *ts.PLACE, F.col("r.date_unix").alias("date_unix"),
-        F.timestamp_seconds(F.col("r.date_unix") + F.lit(3600)).alias("valid_time"),
-        F.col("r.t2m").alias("t2m"), F.col(f"r.`{ts.LABEL}`").alias(ts.LABEL))
+        *ts.PLACE, "date_unix", F.timestamp_seconds(F.col("date_unix") + F.lit(3600)).alias("valid_time"),
+        "t2m", F.col(f"`{ts.LABEL}`"))
 
 
 def batch_score_compat(spark: SparkSession, data_dir: str) -> DataFrame:

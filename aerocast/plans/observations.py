@@ -99,7 +99,7 @@ def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = F.col("status").isin("ok", "missing")
     cols = parsed.select("payload_id", "station_id", "received_at",
                          *[F.when(usable, c).alias(n) for n, c in typed_body_columns("p").items()])
-    return cols.dropDuplicates(["payload_id"])
+    return cols.distinct()
 
 
 # DuckDB statements of the same results, over the tables registered as views; tests compare them.
