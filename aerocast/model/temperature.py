@@ -1,4 +1,4 @@
-"""Model inputs, the fitting pipeline, the deterministic split, training, tuning and scoring."""
+"""The temperature model: inputs, the fitting stages, the deterministic split, training, tuning and scoring."""
 
 from __future__ import annotations
 

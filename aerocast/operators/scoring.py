@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocast.functions.calendar import calendar_columns, format_epoch
-from aerocast.model import pipeline as mp
+from aerocast.model import temperature as mp
 
 ISO_UTC_Z = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 

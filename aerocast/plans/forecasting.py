@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.model import pipeline as mp
+from aerocast.model import temperature as mp
 from aerocast.operators import metrics, timeseries as ts
 from aerocast.session import run_folder
 from aerocast.sources import tables

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from aerocast.model import pipeline as mp
+from aerocast.model import temperature as mp
 from aerocast.model.least_squares import ExactLeastSquares
 from aerocast.plans import forecasting as fc
 
