@@ -40,27 +40,51 @@ def _name(code: Column, names: list[str]) -> Column:
     return F.when(code.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), code + 1))
 
 
-def validated(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id: envelope, ``status``, ``field`` and the thirteen extracted fields.
+def screened(payloads: DataFrame) -> DataFrame:
+    """Every payload row parsed once into narrow columns: envelope, status and field codes, the
+    thirteen extracted fields, and the body only where the payload is not usable.
 
-    The body is parsed once per row into flat fixed-width columns (status and field as small codes);
-    copies of a payload_id, which are identical, then collapse in a hash aggregate keyed by
-    payload_id whose map-side partial step removes even a huge block of copies before the shuffle.
-    Filters on the status apply to the aggregate's output, so they never pull the JSON parse into a
-    filter where it would run once per referenced field.
+    Jobs that need both the valid rows and the rejects persist this frame and derive both from it,
+    so the payload table is scanned and parsed once and only bad bodies are kept.
     """
     parsed = parsed_payloads(payloads)
     extract = extract_columns("p")
-    flat = parsed.select("payload_id", "station_id", "received_at",
+    return parsed.select("payload_id", "station_id", "received_at",
                          _code(F.col("status"), STATUSES).alias("_status"),
                          _code(F.col("field"), REQUIRED_FIELDS).alias("_field"),
-                         *[c.alias(n) for n, c in extract.items()])
+                         *[c.alias(n) for n, c in extract.items()],
+                         F.when(F.col("status") != "ok", F.col("body")).alias("_body"))
+
+
+def validated_of(flat: DataFrame) -> DataFrame:
+    """One row per payload_id from a screened frame: envelope, ``status``, ``field``, extracted fields.
+
+    Copies of a payload_id, which are identical, collapse in a hash aggregate keyed by payload_id
+    over fixed-width columns, whose map-side partial step removes even a huge block of copies before
+    the shuffle. Filters on the status apply to the aggregate's output, so they never pull the JSON
+    parse into a filter where it would run once per referenced field.
+    """
+    extract = list(extract_columns("p"))
     values = ["station_id", "received_at", "_status", "_field", *extract]
     one = flat.groupBy("payload_id").agg(*[F.first(c).alias(c) for c in values])
     return one.select("payload_id", "station_id", "received_at", _name(F.col("_status"), STATUSES).alias("status"),
                       _name(F.col("_field"), REQUIRED_FIELDS).alias("field"), *extract)
 
 
+def rejects_of(flat: DataFrame) -> DataFrame:
+    """Unusable payloads from a screened frame, with body and reason, each payload_id once."""
+    bad = flat.where(F.col("_status") != 0).select(
+        "payload_id", "station_id", "received_at", F.col("_body").alias("body"),
+        _name(F.col("_status"), STATUSES).alias("status"), _name(F.col("_field"), REQUIRED_FIELDS).alias("field"))
+    # Rows sharing a payload_id are copies, so whole-row distinct removes them (a hash aggregate).
+    return bad.distinct()
+
+
+def validated(payloads: DataFrame) -> DataFrame:
+    """One row per payload_id: envelope, ``status``, ``field`` and the thirteen extracted fields."""
+    return validated_of(screened(payloads).drop("_body"))
+
+
 def validation_report(payloads: DataFrame) -> DataFrame:
     """payload_id, station_id, status, field."""
     return validated(payloads).select("payload_id", "station_id", "status", "field")
@@ -68,16 +92,7 @@ def validation_report(payloads: DataFrame) -> DataFrame:
 
 def rejects(payloads: DataFrame) -> DataFrame:
     """Payloads that are not usable, with their body and reason, each payload_id once."""
-    return rejects_of(validated(payloads), payloads)
-
-
-def rejects_of(checked: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The rejects of an already validated frame, with bodies joined back from ``payloads``."""
-    report = checked.where(F.col("status") != "ok").select("payload_id", "status", "field")
-    bodies = payloads.select("payload_id", "station_id", "received_at", "body")
-    # Rejects are a small share of payloads; only their bodies are joined back and shuffled.
-    # Rows sharing a payload_id are copies, so whole-row distinct removes them (a hash aggregate).
-    return bodies.join(report, "payload_id", "left_semi").distinct().join(report, "payload_id")
+    return rejects_of(screened(payloads))
 
 
 def reject_report(payloads: DataFrame) -> DataFrame:

@@ -17,17 +17,17 @@ from aerocast.sources.payloads import typed_body_columns
 def payload_validate(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """Each payload's status ('ok', 'empty', 'malformed', 'missing') and first missing field.
 
-    Non-ok payloads are written, with body and reason, to a rejects table.
+    Non-ok payloads are written, with body and reason, to a rejects table; the payloads are read and
+    parsed once for both.
     """
     ensure_checkpoint_dir(spark)
-    payloads = tables.payloads(spark, data_dir)
-    checked = obs.validated(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    flat = obs.screened(tables.payloads(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects_dir = rejects_dir or os.path.join(run_folder(spark, "payload_rejects"), "rejects")
-        obs.rejects_of(checked, payloads).write.mode("overwrite").parquet(rejects_dir)
-        report = checked.select("payload_id", "station_id", "status", "field").checkpoint()
+        obs.rejects_of(flat).write.mode("overwrite").parquet(rejects_dir)
+        report = obs.validated_of(flat.drop("_body")).select("payload_id", "station_id", "status", "field").checkpoint()
     finally:
-        checked.unpersist()
+        flat.unpersist()
     return report
 
 
@@ -76,19 +76,19 @@ def attach_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid payloads as observations named by station, published to a table; invalid ones quarantined.
 
-    The payloads are parsed and validated once; the rejects (with body and reason) and the
-    observations are both written from that result. Returns the published observations.
+    The payloads are read and parsed once; the rejects (with body and reason) and the observations
+    are both written from that result. Returns the published observations.
     """
     out_dir = out_dir or run_folder(spark, "ingest_observations")
-    payloads = tables.payloads(spark, data_dir)
-    checked = obs.validated(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    flat = obs.screened(tables.payloads(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        obs.rejects_of(checked, payloads).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
+        obs.rejects_of(flat).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
+        checked = obs.validated_of(flat.drop("_body"))
         valid = checked.where(F.col("status") == "ok").drop("status", "field")
         observed = obs.labelled_observations(valid, tables.stations(spark, data_dir))
         observed.write.mode("overwrite").parquet(os.path.join(out_dir, "observations"))
     finally:
-        checked.unpersist()
+        flat.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "observations"))
 
 

@@ -156,3 +156,11 @@ def test_grid_message_scan_stops_at_error(spark, tmp_path):
     bad = sorted((r["message_no"], r["shortName"], r["decode_error"] is not None) for r in rows
                  if r["path"].endswith("bad.grib"))
     assert bad[-1][2] and all(not b[2] for b in bad[:-1]) and len(bad) <= 3
+
+
+def test_rejects_keep_bodies_once(spark):
+    bodies = [GOOD, "", "{}", '{"coord":', '{"cod":"429"}']
+    df = _payloads(spark, bodies).unionByName(_payloads(spark, bodies))
+    rej = {r["payload_id"]: (r["body"], r["status"], r["field"]) for r in obs.rejects(df).collect()}
+    assert rej == {1: ("", "empty", None), 2: ("{}", "empty", None), 3: ('{"coord":', "malformed", None),
+                   4: ('{"cod":"429"}', "missing", "coord.lon")}
