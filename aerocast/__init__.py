@@ -15,3 +15,16 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's task functions to executors by value, so they need not have it installed."""
+    import sys
+    try:
+        from pyspark import cloudpickle
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, ValueError):
+        pass
+
+
+_ship_by_value()
