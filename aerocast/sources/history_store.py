@@ -36,7 +36,8 @@ def with_all_columns(df: DataFrame) -> DataFrame:
 def write_history(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write history rows partitioned by month, each month's files ordered by (date_unix, latitude, longitude)."""
     out = with_all_columns(df).withColumn(MONTH, month_column())
-    (out.repartition(MONTH).sortWithinPartitions(*KEY).write.mode(mode)
+    # Range partitioning on (month, key) keeps files in key order and splits a heavy month over tasks.
+    (out.repartitionByRange(MONTH, *KEY).sortWithinPartitions(*KEY).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
 
 
@@ -62,7 +63,7 @@ def merge_history(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     affected = stored.join(broadcast_if_small(months), MONTH, "left_semi")
     kept = affected.join(new.select(*KEY).distinct(), KEY, "left_anti")
     merged = kept.unionByName(new, allowMissingColumns=True).select(*columns).checkpoint()
-    (merged.repartition(MONTH).sortWithinPartitions(*KEY).write.mode("overwrite")
+    (merged.repartitionByRange(MONTH, *KEY).sortWithinPartitions(*KEY).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
 
 

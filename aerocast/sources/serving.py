@@ -35,7 +35,8 @@ def upsert_serving(rows: DataFrame, path: str, key: list[str], order: str = "off
     existing = read_serving(spark, path)
     new = latest_by_key(rows, key, order).withColumn(DATE, date_column())
     if existing is None:
-        new.repartition(DATE).write.mode("overwrite").partitionBy(DATE).parquet(path)
+        # Range partitioning on (date, key) splits a heavy date over several writer tasks.
+        new.repartitionByRange(DATE, *key).write.mode("overwrite").partitionBy(DATE).parquet(path)
         return
     ensure_checkpoint_dir(spark)
     new = new.checkpoint()
@@ -43,5 +44,5 @@ def upsert_serving(rows: DataFrame, path: str, key: list[str], order: str = "off
     dates = new.select(DATE).distinct()
     touched = existing.join(broadcast_if_small(dates), DATE, "left_semi").select(*columns)
     merged = latest_by_key(touched.unionByName(new), [*key, DATE], order).select(*columns).checkpoint()
-    (merged.repartition(DATE).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartitionByRange(DATE, *key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE).parquet(path))
