@@ -284,3 +284,21 @@ SELECT count(*) AS n, CASE WHEN count(*) > 0 THEN sqrt(avg(("2t_future_1h" - t2m
        CASE WHEN var_pop("2t_future_1h") * count(*) <> 0
             THEN 1 - sum(("2t_future_1h" - t2m) ^ 2) / (var_pop("2t_future_1h") * count(*)) END AS r2
 FROM tf WHERE t2m IS NOT NULL AND "2t_future_1h" IS NOT NULL"""
+
+# The 18 model inputs, then every monomial of degree 1 and 2 in the order the expansion uses
+# (for k = 1..18: x_k, x_1*x_k, ..., x_k*x_k), and each term over its sample standard deviation.
+_X = [f'CAST("{c}" AS DOUBLE)' for c in mp.FEATURES]
+_TERMS = [t for k in range(len(_X)) for t in [_X[k], *[f"({_X[j]}) * ({_X[k]})" for j in range(k + 1)]]]
+
+FEATURE_ASSEMBLE_SQL = (f"SELECT date_unix, latitude, longitude, [{', '.join(_X)}] AS features "
+                        f"FROM ({TRAINING_FRAME_SQL})")
+
+POLYNOMIAL_EXPAND_SQL = (f"SELECT date_unix, latitude, longitude, [{', '.join(_TERMS)}] AS poly "
+                         f"FROM ({TRAINING_FRAME_SQL})")
+
+STANDARD_SCALE_SQL = (
+    f"WITH p AS ({POLYNOMIAL_EXPAND_SQL}), "
+    f"s AS (SELECT {', '.join(f'stddev_samp(poly[{i + 1}]) AS s{i}' for i in range(len(_TERMS)))} FROM p) "
+    f"SELECT date_unix, latitude, longitude, ["
+    + ", ".join(f"CASE WHEN s{i} IS NULL OR s{i} = 0 THEN 0.0 ELSE poly[{i + 1}] / s{i} END" for i in range(len(_TERMS)))
+    + "] AS scaled FROM p, s")

@@ -198,3 +198,6 @@ SELECT n.payload_id, e.station_id, s.name AS city, n.longitude, n.latitude, n.wi
 FROM ({PAYLOAD_NORMALIZE_SQL}) n
 JOIN ({PAYLOAD_EXTRACT_SQL}) e USING (payload_id)
 LEFT JOIN (SELECT station_id, any_value(name) AS name FROM stations GROUP BY station_id) s ON s.station_id = e.station_id"""
+
+PAYLOAD_REJECTS_SQL = ("SELECT payload_id, station_id, received_at, body, status, field FROM ("
+                       + PAYLOAD_STATUS_SQL + ") WHERE status <> 'ok'")
