@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"aerocast-{args.job}", master=args.master)
     result = available[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     spark.stop()

@@ -32,7 +32,7 @@ def build_history_from(spark: SparkSession, messages: DataFrame, out_dir: str, s
     history = grids.build_history(messages, shift_hours=shift_hours)
     table = os.path.join(out_dir, "history")
     history_store.write_history(history, table)
-    grids.decode_report(messages).where(F.col("failed_at").isNotNull()).write.mode("overwrite").parquet(
+    grids.decode_report(messages).where(F.col("failed_at").isNotNull()).write.mode("errorifexists").parquet(
         os.path.join(out_dir, "decode_failures"))
     return history_store.read_history(spark, table).select(*HISTORY_OUTPUT)
 

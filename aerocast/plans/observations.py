@@ -24,7 +24,7 @@ def payload_validate(spark: SparkSession, data_dir: str, rejects_dir: str | None
     flat = obs.screened(tables.payloads(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects_dir = rejects_dir or os.path.join(run_folder(spark, "payload_rejects"), "rejects")
-        obs.rejects_of(flat).write.mode("overwrite").parquet(rejects_dir)
+        obs.rejects_of(flat).write.mode("errorifexists").parquet(rejects_dir)
         report = obs.validated_of(flat.drop("_body")).select("payload_id", "station_id", "status", "field").checkpoint()
     finally:
         flat.unpersist()
@@ -82,11 +82,11 @@ def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or run_folder(spark, "ingest_observations")
     flat = obs.screened(tables.payloads(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        obs.rejects_of(flat).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
+        obs.rejects_of(flat).write.mode("errorifexists").parquet(os.path.join(out_dir, "rejects"))
         checked = obs.validated_of(flat.drop("_body"))
         valid = checked.where(F.col("status") == "ok").drop("status", "field")
         observed = obs.labelled_observations(valid, tables.stations(spark, data_dir))
-        observed.write.mode("overwrite").parquet(os.path.join(out_dir, "observations"))
+        observed.write.mode("errorifexists").parquet(os.path.join(out_dir, "observations"))
     finally:
         flat.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "observations"))

@@ -9,8 +9,11 @@ HISTORY_CSV_TYPES = {"date_unix": "bigint"}  # every other column is DOUBLE
 
 
 def write_history_csv(df: DataFrame, path: str) -> None:
-    """One line per row under a header with the column names as they are; nulls as empty fields."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    """One line per row under a header with the column names as they are; nulls as empty fields.
+
+    ``path`` must not exist yet: an export never replaces earlier files.
+    """
+    df.write.mode("errorifexists").option("header", True).option("nullValue", "").csv(path)
 
 
 def read_history_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def with_all_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols, *extra)
 
 
-def write_history(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_history(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write history rows partitioned by month, each month's files ordered by (date_unix, latitude, longitude)."""
     out = with_all_columns(df).withColumn(MONTH, month_column())
     # Range partitioning on (month, key) keeps files in key order and splits a heavy month over tasks.

@@ -139,6 +139,7 @@ TOPIC_DDL = "offset long, partition int, timestamp timestamp, key string, value
 
 def _readings(spark, hours, city="Town", start=1704067200):
     import datetime
+    # Observation messages made up for the test: one reading per listed hour.
     rows = []
     for i, h in enumerate(hours):
         t = start + 3600 * h + 600
@@ -159,6 +160,7 @@ def test_warmup_examples(spark, hours, emitted):
 
 def test_warmup_first_arrival_wins_and_cities_apart(spark):
     import datetime
+    # Messages made up for the test, including a bad date_unix and a truncated value.
     rows = [(0, 0, datetime.datetime(2024, 1, 1), None, '{"date_unix":1704067800,"2t":1}'),
             (1, 0, datetime.datetime(2024, 1, 1), None, '{"city":"A","date_unix":1704067800,"2t":5}'),
             (2, 0, datetime.datetime(2024, 1, 1), None, '{"city":"A","date_unix":1704068400,"2t":6}'),

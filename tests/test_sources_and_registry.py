@@ -47,6 +47,7 @@ def test_payload_copies_count_once_and_normalize(spark):
 
 
 def _registry(spark):
+    # Stations made up for the test: repeated names with case, space and accent variants.
     rows = [(1, 0, "Borgo Saggio", "IT", 45.9, 6.1, 412.0), (2, 1, " Borgo Saggio", "IT", 45.8, 6.2, None),
             (3, 2, "BORGO SAGGIO", "it", None, None, None), (4, 3, "Borgo Saggio", None, 45.7, 6.0, 10.0),
             (5, 4, None, None, 45.0, 6.5, 1.0), (9, 5, "Ünterdorf", "AT", 46.0, 6.3, 700.0)]

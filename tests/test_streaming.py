@@ -83,6 +83,7 @@ def test_forecast_stream_equals_batch(spark, data_root, tmp_path):
 
 def test_warmup_stream_matches_batch_on_ordered_input(spark, tmp_path):
     import datetime
+    # Readings made up for the test: two cities with a missing hour each.
     rows = []
     offset = 0
     for city in ["A", "B"]:
