@@ -6,8 +6,9 @@ over how many there are of every length finds the set that fills it closest to c
 reached are the bits of one integer, so that adding a length is a shift, and the kept integers lead back to how many
 of each length were taken.
 
-Documents are packed where they are read, in pools of bounded size, without a shuffle. What is left at the end of a
-partition is laid end to end and cut at full sequences and then at powers of two, lengths that need no padding.
+Documents are packed where they are read, in pools of bounded size, without a shuffle. Where no set fills a sequence,
+as with many documents of one length, the longest piece left is cut to fill it. What is less than a sequence at the end of
+a partition is cut at powers of two, lengths that need no padding.
 """
 
 from __future__ import annotations
@@ -32,18 +33,17 @@ _PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
+def fill(counts: list[int], longest: int, capacity: int) -> dict[int, int]:
     """How many of each length to put into one bin, so that the least space is left.
 
-    ``counts`` says how many there are of each length. The longest one is always taken.
+    ``counts[length]`` says how many there are. One of the ``longest`` is always taken.
     """
-    longest = max(counts)
     reached = 1 << longest
     within = (1 << capacity + 1) - 1
     steps: list[tuple[int, int, int]] = []  # length, how many at once, sums reached before
-    for length in sorted(counts, reverse=True):
+    for length in range(min(longest, capacity - longest), 0, -1):
         left, many = counts[length] - (length == longest), 1
-        while left > 0 and length * many <= capacity - longest and not reached >> capacity:
+        while left > 0 and length * many <= capacity - longest:
             many = min(many, left)
             steps.append((length, many, reached))
             reached |= reached << length * many & within
@@ -64,8 +64,10 @@ class Packer:
 
     def __init__(self, capacity: int, first_sequence: int):
         self.capacity, self.next = capacity, first_sequence
-        self.waiting: dict[int, list[tuple[int | None, int, int, bytes]]] = {}  # by length: doc_id, start, doc_tokens, ids
-        self.n_waiting = 0
+        #: By length: doc_id, start, doc_tokens and ids of what is still to be packed.
+        self.waiting: list[list[tuple[int | None, int, int, bytes]]] = [[] for _ in range(capacity)]
+        self.counts = [0] * capacity
+        self.n_waiting = self.tokens = self.longest = 0
         self.rows: list[tuple] = []
 
     def _place(self, piece: tuple[int | None, int, int, bytes], offset: int) -> int:
@@ -73,48 +75,58 @@ class Packer:
         self.rows.append((doc_id, start, len(ids) // 4, crc32(ids), doc_tokens, self.next, offset))
         return offset + len(ids) // 4
 
+    def _wait(self, piece: tuple[int | None, int, int, bytes]) -> None:
+        n = len(piece[3]) // 4
+        self.waiting[n].append(piece)
+        self.counts[n] += 1
+        self.n_waiting += 1
+        self.tokens += n
+        self.longest = max(self.longest, n)
+
+    def _take(self, length: int) -> tuple[int | None, int, int, bytes]:
+        self.counts[length] -= 1
+        self.n_waiting -= 1
+        self.tokens -= length
+        piece = self.waiting[length].pop()
+        while self.longest and not self.counts[self.longest]:
+            self.longest -= 1
+        return piece
+
     def add(self, doc_id: int | None, ids: bytes) -> None:
         n, cap = len(ids) // 4, self.capacity
         for start in range(0, n - cap + 1, cap):
             self._place((doc_id, start, n, ids[4 * start:4 * (start + cap)]), 0)
             self.next += 1
         if n % cap:
-            self.waiting.setdefault(n % cap, []).append((doc_id, n - n % cap, n, ids[4 * (n - n % cap):]))
-            self.n_waiting += 1
+            self._wait((doc_id, n - n % cap, n, ids[4 * (n - n % cap):]))
             if self.n_waiting >= POOL:
                 self.pack(keep=POOL // 8)
 
     def pack(self, keep: int = 0) -> None:
-        """Fill sequences while they come out full and more than ``keep`` remainders wait."""
-        counts = {length: len(pieces) for length, pieces in self.waiting.items()}
-        while self.n_waiting > keep:
-            taken = fill(counts, self.capacity)
-            if keep == 0 and sum(length * n for length, n in taken.items()) < self.capacity:
-                break
+        """Fill sequences while more than ``keep`` remainders wait and they are enough for a full one."""
+        while self.n_waiting > keep and self.tokens >= self.capacity:
             offset = 0
-            for length, n in taken.items():
+            for length, n in fill(self.counts, self.longest, self.capacity).items():
                 for _ in range(n):
-                    offset = self._place(self.waiting[length].pop(), offset)
-                counts[length] -= n
-                self.n_waiting -= n
-                if not counts[length]:
-                    del counts[length], self.waiting[length]
+                    offset = self._place(self._take(length), offset)
+            room = self.capacity - offset
+            if room:
+                doc_id, start, doc_tokens, ids = self._take(self.longest)  # longer than the room, or it would be in
+                self._place((doc_id, start, doc_tokens, ids[:4 * room]), offset)
+                self._wait((doc_id, start + room, doc_tokens, ids[4 * room:]))
             self.next += 1
 
     def finish(self) -> None:
-        """Pack what waits; lay what fills no sequence end to end and cut it where no padding is needed."""
+        """Pack what waits; cut what is less than a sequence at powers of two."""
         self.pack()
-        rest = [p for length in sorted(self.waiting, reverse=True) for p in self.waiting[length]]
-        left = sum(len(p[3]) for p in rest) // 4
-        self.waiting, self.n_waiting = {}, 0
-        room = offset = 0
-        for doc_id, start, doc_tokens, ids in rest:
+        left, room, offset = self.tokens, 0, 0
+        while self.n_waiting:
+            doc_id, start, doc_tokens, ids = self._take(self.longest)
             while ids:
                 if not room:
-                    room, offset = min(self.capacity, 1 << left.bit_length() - 1), 0
-                part = ids[:4 * room]
-                offset = self._place((doc_id, start, doc_tokens, part), offset)
-                n = len(part) // 4
+                    room, offset = 1 << left.bit_length() - 1, 0
+                offset = self._place((doc_id, start, doc_tokens, ids[:4 * room]), offset)
+                n = min(room, len(ids) // 4)
                 start, ids, room, left = start + n, ids[4 * n:], room - n, left - n
                 self.next += not room
 
