@@ -28,7 +28,7 @@ from aerocast.llm.buffers import buffers
 from aerocast.llm.phrases import LENGTH, TRIGGER, Rolling, parse
 from aerocast.sources.tables import read_table
 
-BUFFER_BYTES = 1 << 18
+BUFFER_BYTES = 1 << 16
 _MIDDLE = (LENGTH - TRIGGER) // 2   # each string holds so many bytes on one side of its trigger, at least
 
 

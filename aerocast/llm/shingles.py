@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-_SIZE = 1 << 19                       # bytes hashed at once
+_SIZE = 1 << 16                       # bytes hashed at once
 _BASE = 0x9E3779B97F4A7C15            # odd, so it has an inverse modulo 2 ** 64
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
