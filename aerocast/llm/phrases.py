@@ -11,7 +11,7 @@ LENGTH = 100                  # bytes of a string whose repetition counts
 TRIGGER = 24                  # bytes of the rolling hash
 _SPAN = LENGTH - TRIGGER + 1  # triggers within a string
 _BASE = 0xD1342543DE82EF95
-_SIZE = 1 << 21
+_SIZE = 1 << 17
 _VALUES = np.random.default_rng(23).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -23,7 +23,7 @@ _UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
 class Rolling:
-    """Hashes of any substring of a buffer of at most 2 MB."""
+    """Hashes of any substring of a buffer of at most 128 KB."""
 
     def __init__(self, data: np.ndarray):
         self.sums = np.r_[np.uint64(0), np.cumsum(_VALUES[data] * _UP[:len(data)])]
@@ -37,7 +37,8 @@ class Rolling:
 
 
 def parse(part: Buffer) -> tuple[np.ndarray, ...]:
-    """The phrases of a buffer: hash of the trigger, hash of the phrase, piece, start in the piece, strings that start there.
+    """The phrases of a buffer: hash of the trigger, hash of the phrase, piece, start in the piece, how far behind that the
+    trigger stands, and how many strings start there.
 
     Each string of LENGTH bytes belongs to the leftmost of its triggers with the least hash. A phrase is all that strings in a
     row with one trigger cover: equal phrases hold equal strings, and equal strings have equal triggers.
@@ -46,7 +47,7 @@ def parse(part: Buffer) -> tuple[np.ndarray, ...]:
     triggers = rolling.every(TRIGGER)
     n = len(triggers) - _SPAN + 1
     if n <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     # The place is in the low bits, so that the least value is also the leftmost of equal ones.
     ranked = (triggers & np.uint64(~(_SIZE * 2 - 1) & (1 << 64) - 1)) | np.arange(len(triggers), dtype=np.uint64)
     least, width = ranked, 1
@@ -60,4 +61,4 @@ def parse(part: Buffer) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(whole & np.r_[True, (at[1:] != at[:-1]) | (piece[1:] != piece[:-1])])
     strings = np.add.reduceat(whole.astype(np.int64), starts) if len(starts) else starts
     ends = starts + strings + LENGTH - 1
-    return triggers[at[starts]], rolling.hashes(starts, ends), piece[starts], starts - part.starts[piece[starts]], strings
+    return triggers[at[starts]], rolling.hashes(starts, ends), piece[starts], starts - part.starts[piece[starts]], at[starts] - starts, strings

@@ -20,20 +20,35 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.llm.buffers import buffers
-from aerocast.llm.phrases import LENGTH, TRIGGER, Rolling, parse
+from aerocast.llm.phrases import LENGTH, Rolling, parse
 from aerocast.sources.tables import read_table
 
 BUFFER_BYTES = 1 << 16
-_MIDDLE = (LENGTH - TRIGGER) // 2   # each string holds so many bytes on one side of its trigger, at least
+NEIGHBOURS = 20               # strings of a phrase that are looked up together, by the bytes that all of them hold
+
+
+@F.pandas_udf("binary")
+def _compressed(texts: pd.Series) -> pd.Series:
+    coder = zstandard.ZstdCompressor(level=1)
+    return texts.map(lambda t: None if t is None else coder.compress(t.encode("utf-8", "replace")))
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
-    return [(t or "").encode("utf-8", "replace") for t in batch.column("text").to_pylist()]
+    decoder = zstandard.ZstdDecompressor()
+    return [decoder.decompress(t) if t else b"" for t in batch.column("text").to_pylist()]
+
+
+def _place(start, trigger, strings):
+    """Where strings of a document start, how far behind the trigger stands, and how many there are, in one number."""
+    return start << 14 | trigger << 7 | strings
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -47,50 +62,41 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each phrase with its place: where its strings start, times 128, and how many there are."""
+    """Each phrase with its place."""
     for batch in _slices(batches):
         ids = batch.column("doc_id")
         for part in buffers(_texts(batch), BUFFER_BYTES, LENGTH - 1):
-            trigger, phrase, piece, start, strings = parse(part)
+            trigger, phrase, piece, start, offset, strings = parse(part)
             yield pa.RecordBatch.from_arrays(
                 [_signed(trigger), _signed(phrase), ids.take(pa.array(part.owners[piece])),
-                 pa.array((start + part.offsets[piece]) * 128 + strings)], ["trigger", "phrase", "doc_id", "place"])
+                 pa.array(_place(start + part.offsets[piece], offset, strings))], ["trigger", "phrase", "doc_id", "place"])
 
 
 def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The new phrases that share a trigger, once for each side of it, with the bytes that strings there cover.
-
-    Strings that hold the left side go with its hash, the others with that of the right side.
-    """
+    """The strings of new phrases that share a trigger, some neighbours at a time: a hash of what all of them hold, counted
+    from the trigger, and the bytes that they cover."""
     for batch in _slices(batches):
-        sides, ids, starts, held = [], [], [], []
+        cores, ids, starts, held = [], [], [], []
         for doc_id, text, places in zip(batch.column("doc_id").to_pylist(), _texts(batch), batch.column("shared").to_pylist()):
             for place in places or ():
-                start, strings = divmod(place, 128)
-                piece = text[start:start + strings + LENGTH - 1]
-                rolling = Rolling(np.frombuffer(piece, np.uint8))
-                # The trigger lies in all strings: the leftmost with the least hash between the last start and the first end.
-                least = rolling.every(TRIGGER)[strings - 1:LENGTH - TRIGGER + 1]
-                at = strings - 1 + int((least >> np.uint64(22)).argmin())
-                first_right = min(max(at - _MIDDLE + 1, 0), strings)
-                if first_right:
-                    sides.append(rolling.hashes(np.array([at - _MIDDLE]), np.array([at + TRIGGER]))[0])
-                    held.append(piece[:first_right + LENGTH - 1])
-                    ids.append(doc_id)
-                    starts.append(start)
-                if first_right < strings:
-                    sides.append(~rolling.hashes(np.array([at]), np.array([at + TRIGGER + _MIDDLE]))[0])
-                    held.append(piece[first_right:])
-                    ids.append(doc_id)
-                    starts.append(start + first_right)
+                start, trigger, strings = place >> 14, place >> 7 & 127, place & 127
+                for before in range(0, trigger + 1, NEIGHBOURS):  # bytes that a string holds before the trigger
+                    first = max(trigger - before - NEIGHBOURS + 1, 0)
+                    end = min(trigger - before + 1, strings)
+                    if first < end:
+                        core = start + trigger - before
+                        cores.append(xxhash.xxh64_intdigest(text[core:core + LENGTH - NEIGHBOURS + 1], before))
+                        ids.append(doc_id)
+                        starts.append(start + first)
+                        held.append(text[start + first:start + end + LENGTH - 1])
         yield pa.RecordBatch.from_arrays(
-            [_signed(np.array(sides, np.uint64)), pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(held, pa.binary())],
-            ["side", "doc_id", "start", "held"])
+            [_signed(np.array(cores, np.uint64)), pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(held, pa.binary())],
+            ["core", "doc_id", "start", "held"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A hash of the first LENGTH bytes of each suffix that has so many, with its place."""
-    for batch in _slices(batches, 4096):
+    for batch in _slices(batches):
         held = batch.column("held").to_pylist()
         if not held:
             continue
@@ -101,7 +107,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Rolling(np.frombuffer(b"".join(held), np.uint8)).every(LENGTH)[at]
         row = pa.array(np.repeat(np.arange(len(held)), strings))
         starts = np.repeat(batch.column("start").to_numpy(zero_copy_only=False), strings) + inner
-        yield pa.RecordBatch.from_arrays([_signed(hashes), batch.column("doc_id").take(row), pa.array(starts * 128 + 1)],
+        yield pa.RecordBatch.from_arrays([_signed(hashes), batch.column("doc_id").take(row), pa.array(_place(starts, 0, 1))],
                                          ["suffix", "doc_id", "place"])
 
 
@@ -110,15 +116,18 @@ def covered(length: int, places: list[int]) -> tuple[np.ndarray, int]:
     change = np.zeros(length + 1, np.int64)
     if places:
         at = np.array(places, np.int64)
-        np.add.at(change, at // 128, 1)
-        np.add.at(change, at // 128 + at % 128 + LENGTH - 1, -1)
+        np.add.at(change, at >> 14, 1)
+        np.add.at(change, (at >> 14) + (at & 127) + LENGTH - 1, -1)
     inside = np.cumsum(change[:length]) > 0
     return inside, int(np.count_nonzero(np.diff(np.r_[False, inside].astype(np.int8)) == 1))
 
 
 def with_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` (doc_id, text, and any others) with the places of strings that stood before: repeated, again."""
-    keyed = documents.repartition("doc_id")  # one exchange of the texts serves all that follows
+    """``documents`` (doc_id, text, and any others) with the places of strings that stood before: repeated, again.
+
+    The text comes back compressed.
+    """
+    keyed = documents.withColumn("text", _compressed(F.col("text").cast("string"))).repartition("doc_id")  # one exchange of the texts serves all that follows
     texts = keyed.select("doc_id", "text")
     marked = texts.mapInArrow(_phrases, "trigger long, phrase long, doc_id long, place long").selectExpr(
         "doc_id", "place", "rank() over (partition by trigger, phrase order by doc_id, place) > 1 as repeated",
@@ -127,8 +136,8 @@ def with_repeats(documents: DataFrame) -> DataFrame:
         F.expr("collect_list(place) filter (where repeated)").alias("repeated"),
         F.expr("collect_list(place) filter (where not repeated)").alias("shared"))
     borders = texts.join(of_document.select("doc_id", "shared"), "doc_id", "left").mapInArrow(
-        _borders, "side long, doc_id long, start long, held binary")
-    suffixes = borders.selectExpr("*", "count(*) over (partition by side) as n").where("n > 1").select(
+        _borders, "core long, doc_id long, start long, held binary")
+    suffixes = borders.selectExpr("*", "count(*) over (partition by core) as n").where("n > 1").select(
         "doc_id", "start", "held").mapInArrow(_suffixes, "suffix long, doc_id long, place long")
     again = suffixes.selectExpr("doc_id", "place", "rank() over (partition by suffix order by doc_id, place) > 1 as again").where(
         "again").groupBy("doc_id").agg(F.collect_list("place").alias("again"))
@@ -159,15 +168,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents without repeated text. Characters that lose a byte go whole; n_chars follows the text."""
     @F.pandas_udf("string")
-    def rest(text, repeated, again):
-        out = []
-        for t, a, b in zip(text, repeated, again):
-            places = [*(() if a is None else a), *(() if b is None else b)]
-            if places:
-                data = t.encode("utf-8", "replace")
-                t = np.frombuffer(data, np.uint8)[~covered(len(data), places)[0]].tobytes().decode("utf-8", "ignore")
-            out.append(t)
-        import pandas as pd
+    def rest(texts: pd.Series, repeated: pd.Series, again: pd.Series) -> pd.Series:
+        decoder, out = zstandard.ZstdDecompressor(), []
+        for text, *places in zip(texts, repeated, again):
+            if text is not None:
+                text = decoder.decompress(text)
+                inside, runs = covered(len(text), [p for some in places if some is not None for p in some])
+                text = (np.frombuffer(text, np.uint8)[~inside].tobytes() if runs else text).decode("utf-8", "ignore")
+            out.append(text)
         return pd.Series(out, dtype=object)
 
     kept = with_repeats(docs).withColumn("text", rest("text", "repeated", "again"))
