@@ -21,7 +21,7 @@ def connected(edges: DataFrame) -> DataFrame:
     Stars are merged in turn: every vertex hands its larger neighbours, then its smaller ones, to the smallest vertex it
     knows, until each component is one star. A vertex's neighbours are never gathered; minima are, by aggregation.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = _through(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))

@@ -180,7 +180,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     # A document's place in its group; the leaders of a large group are those whose hash is low enough.
     members = members.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks").cast("long")).cast("int")).withColumn(
         "leads", (F.col("blocks") > 1) & (F.pmod(F.xxhash64("id", F.lit(1)), F.col("n")) < LEADERS))
-    members = _through(members.join(texts.withColumnRenamed("doc_id", "id"), "id"), "group-texts")
+    members = _through(members.hint("merge").join(texts.withColumnRenamed("doc_id", "id"), "id"), "group-texts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for block in _groups(batches, ["grp", "at"]):
