@@ -26,6 +26,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from aerocast.llm.buffers import buffers
 from aerocast.llm.phrases import LENGTH, Rolling, parse
@@ -35,7 +36,7 @@ BUFFER_BYTES = 1 << 16
 NEIGHBOURS = 20               # strings of a phrase that are looked up together, by the bytes that all of them hold
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())  # a type by name would need a session on import
 def _compressed(texts: pd.Series) -> pd.Series:
     coder = zstandard.ZstdCompressor(level=1)
     return texts.map(lambda t: None if t is None else coder.compress(t.encode("utf-8", "replace")))
