@@ -46,10 +46,15 @@ def local_decimal_hour(t: str | Column, shift: str | Column | int = 0) -> Column
     return F.pmod(local_instant_seconds(t, shift), F.lit(DAY_SECONDS)) / F.lit(3600.0)
 
 
+def within_calendar(seconds: Column) -> Column:
+    """Epoch seconds of the years 1 to 9999; null for others, such as milliseconds sent as seconds."""
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds)
+
+
 def utc_wall_clock(seconds: Column) -> Column:
     """A TIMESTAMP_NTZ holding the UTC wall clock of epoch seconds, whatever the session zone."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return epoch + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return epoch + F.make_dt_interval(secs=within_calendar(seconds).cast("decimal(18,6)"))
 
 
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
@@ -63,7 +68,7 @@ def format_epoch(seconds: Column, pattern: str = ISO_SECONDS) -> Column:
 
 def epoch_to_instant(seconds: str | Column) -> Column:
     """Epoch seconds as a TIMESTAMP."""
-    return F.timestamp_seconds(_col(seconds))
+    return F.timestamp_seconds(within_calendar(_col(seconds)))
 
 
 ISO_8601 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerocast.operators.joins import broadcast_if_small
 
 # Grid variable names as the history table names its columns.
 RENAMES = {"10u": "u10", "10v": "v10", "2t": "t2m"}
@@ -59,21 +58,21 @@ def decode_report(messages: DataFrame) -> DataFrame:
     failing message is joined back rather than carried through an aggregate.
     """
     fails = decode_failures(messages)
-    m = messages.select("path", "message_no", "decode_error").join(broadcast_if_small(fails), "path")
+    m = messages.select("path", "message_no", "decode_error").join(fails, "path")
     kept = F.col("decode_error").isNull() & (F.col("failed_at").isNull() | (F.col("message_no") < F.col("failed_at")))
     lost = F.col("failed_at").isNotNull() & (F.col("message_no") > F.col("failed_at"))
     counts = m.groupBy("path").agg(
         F.count_if(kept).alias("n_kept"), F.min("failed_at").alias("failed_at"), F.count_if(lost).alias("n_lost_after"))
     errors = (m.where(F.col("message_no") == F.col("failed_at")).where(F.col("decode_error").isNotNull())
               .select("path", F.col("decode_error").alias("error")).distinct())
-    return counts.join(broadcast_if_small(errors), "path", "left").select(
+    return counts.join(errors, "path", "left").select(
         "path", "n_kept", "failed_at", "n_lost_after", "error")
 
 
 def kept_messages(messages: DataFrame) -> DataFrame:
     """Messages before the first decode failure of their file."""
     fails = decode_failures(messages).select("path", "failed_at")
-    m = messages.join(broadcast_if_small(fails), "path")
+    m = messages.join(fails, "path")
     ok = F.col("decode_error").isNull() & (F.col("failed_at").isNull() | (F.col("message_no") < F.col("failed_at")))
     return m.where(ok).drop("failed_at")
 
@@ -99,11 +98,10 @@ def path_ranks(messages: DataFrame) -> DataFrame:
 
 def pivot_points(points: DataFrame, ranks: DataFrame, shift_hours: int = 0) -> DataFrame:
     """Long points to the wide table: one row per (date_unix, latitude, longitude) and variable columns."""
-    p = points.join(broadcast_if_small(ranks), "path").select(
+    p = points.join(ranks, "path").select(
         valid_time(shift_hours=shift_hours).alias("date_unix"), "latitude", "longitude",
         variable_name().alias("variable"), "value",
         (F.col("path_rank") * F.lit(1 << 31) + F.col("message_no")).alias("order"))
-    p = p.where(F.col("variable").isin(HISTORY_VARIABLES))
     aggs = []
     for v in HISTORY_VARIABLES:
         hit = F.col("variable") == v

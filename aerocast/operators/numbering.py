@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerocast.operators.joins import broadcast_if_small
 from aerocast.session import ensure_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
@@ -53,6 +52,6 @@ def number_within(df: DataFrame, group: list[str], order: list[str], name: str =
     earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     tagged = staged.withColumn("_pid", F.shiftright(F.col("_mid"), 33))
-    joined = tagged.join(broadcast_if_small(slices.drop("_n")), ["_pid", *group])
+    joined = tagged.join(slices.drop("_n"), ["_pid", *group])
     number = F.col("_before") + (pos - F.col("_first")) + F.lit(1)
     return joined.withColumn(name, number.cast("bigint")).drop("_mid", "_pid", "_first", "_before")

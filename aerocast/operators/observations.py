@@ -15,7 +15,6 @@ from aerocast.functions.calendar import (
     calendar_columns, epoch_to_instant, format_epoch, local_day_of_year, local_decimal_hour,
 )
 from aerocast.functions.weather import hpa_to_pa, percent_to_fraction, solar_radiation, total_precipitation
-from aerocast.operators.joins import broadcast_if_small
 from aerocast.sources.payloads import REQUIRED_FIELDS, parsed_payloads
 
 EXTRACT_COLUMNS = ["lon", "lat", "wind_speed", "wind_deg", "temperature", "sea_level_pressure",
@@ -113,7 +112,7 @@ def extract_columns(p: str = "p") -> dict[str, Column]:
         "suface_pressure": g("main.grnd_level"), "humidity": g("main.humidity"), "cloudiness": g("clouds.all"),
         "rain": F.coalesce(g("rain").getField("1h"), F.lit(0.0)),
         "snow": F.coalesce(g("snow").getField("1h"), F.lit(0.0)),
-        "time_unix_format": g("dt").cast("bigint"), "timezone": g("timezone").cast("int"),
+        "time_unix_format": g("dt").try_cast("bigint"), "timezone": g("timezone").try_cast("int"),
     }
 
 
@@ -151,7 +150,7 @@ def attach_city(rows: DataFrame, stations: DataFrame) -> DataFrame:
     station_id is the registry's unique key, so the join never multiplies readings.
     """
     dim = stations.select("station_id", F.col("name").alias("city"), "country")
-    return rows.join(broadcast_if_small(dim), "station_id", "left")
+    return rows.join(dim, "station_id", "left")
 
 
 def observations(payloads: DataFrame, stations: DataFrame) -> DataFrame:

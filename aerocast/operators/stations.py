@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.operators.joins import broadcast_if_small
 from aerocast.operators.numbering import number_rows
 
 REGISTRY_COLUMNS = ["station_id", "seq", "name", "country", "latitude", "longitude", "altitude"]
@@ -45,7 +44,7 @@ def remove_stations(registry: DataFrame, names: str | list[str] | DataFrame) ->
     """Every row whose name equals none of ``names`` exactly; a null name is never removed."""
     if isinstance(names, DataFrame):
         drop = names.select(F.col(names.columns[0]).alias("name")).where(F.col("name").isNotNull()).distinct()
-        return registry.join(broadcast_if_small(drop), "name", "left_anti").select(*REGISTRY_COLUMNS)
+        return registry.join(drop, "name", "left_anti").select(*REGISTRY_COLUMNS)
     wanted = [names] if isinstance(names, str) else [n for n in names if n is not None]
     if not wanted:
         return registry

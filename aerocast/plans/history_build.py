@@ -117,7 +117,6 @@ SELECT date_unix, latitude, longitude,
        arg_max_null(value, ord) FILTER (WHERE variable = 'tcc') AS tcc,
        arg_max_null(value, ord) FILTER (WHERE variable = 'q_level_1000') AS q_level_1000
 FROM long
-WHERE variable IN ('u10', 'v10', 't2m', 'msl', 'sp', 'ssrd', 'tcc', 'q_level_1000')
 GROUP BY date_unix, latitude, longitude"""
 
 BUILD_HISTORY_SQL = _BUILD_HISTORY_SQL.format(shift=0)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.operators.grids import HISTORY_VARIABLES
-from aerocast.operators.joins import broadcast_if_small
 from aerocast.session import ensure_checkpoint_dir
 
 KEY = ["date_unix", "latitude", "longitude"]
@@ -60,7 +59,7 @@ def merge_history(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     months = new.select(MONTH).distinct()
     stored = spark.read.parquet(path)
     columns = list(dict.fromkeys([*stored.columns, *new.columns]))
-    affected = stored.join(broadcast_if_small(months), MONTH, "left_semi")
+    affected = stored.join(months, MONTH, "left_semi")
     kept = affected.join(new.select(*KEY).distinct(), KEY, "left_anti")
     merged = kept.unionByName(new, allowMissingColumns=True).select(*columns).checkpoint()
     (merged.repartitionByRange(MONTH, *KEY).sortWithinPartitions(*KEY).write.mode("overwrite")

@@ -56,4 +56,4 @@ def parsed_payloads(payloads: DataFrame) -> DataFrame:
 def typed_body_columns(parsed: str = "p") -> dict[str, Column]:
     """The parsed groups in the API's types: numbers as DOUBLE, dt BIGINT, timezone INT."""
     groups = {g: F.col(f"{parsed}.{g}") for g in ["coord", "wind", "main", "clouds", "rain", "snow"]}
-    return {**groups, "dt": F.col(f"{parsed}.dt").cast("bigint"), "timezone": F.col(f"{parsed}.timezone").cast("int")}
+    return {**groups, "dt": F.col(f"{parsed}.dt").try_cast("bigint"), "timezone": F.col(f"{parsed}.timezone").try_cast("int")}

@@ -11,7 +11,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.operators.joins import broadcast_if_small
 from aerocast.operators.serving import latest_by_key
 from aerocast.session import ensure_checkpoint_dir
 
@@ -42,7 +41,7 @@ def upsert_serving(rows: DataFrame, path: str, key: list[str], order: str = "off
     new = new.checkpoint()
     columns = new.columns
     dates = new.select(DATE).distinct()
-    touched = existing.join(broadcast_if_small(dates), DATE, "left_semi").select(*columns)
+    touched = existing.join(dates, DATE, "left_semi").select(*columns)
     merged = latest_by_key(touched.unionByName(new), [*key, DATE], order).select(*columns).checkpoint()
     (merged.repartitionByRange(DATE, *key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE).parquet(path))

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocast.functions.calendar import within_calendar
 from aerocast.operators.numbering import number_rows
 
 OBJECT_START = r"^\s*\{"
@@ -57,7 +58,7 @@ def decode_observations(topic: DataFrame) -> DataFrame:
     """Topic rows plus ``o`` (the parsed value), ``is_object`` and ``date_unix`` (BIGINT or null)."""
     parsed = with_parsed(topic, parse_object("value", OBSERVATION_SCHEMA), "o")
     return parsed.withColumns({"is_object": is_json_object("value", "o"),
-                               "date_unix": F.col("o.date_unix").cast("bigint")})
+                               "date_unix": within_calendar(F.col("o.date_unix").try_cast("bigint"))})
 
 
 def decode_lag_records(topic: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def decode_lag_records(topic: DataFrame) -> DataFrame:
     for f in LAG_RECORD_FIELDS:
         c = F.col("r").getField(f)
         if f == "date_unix":
-            c = c.cast("bigint")
+            c = within_calendar(c.try_cast("bigint"))
         cols.append(F.when(ok, c).alias(f))
     return parsed.select("offset", *cols)
 

@@ -119,3 +119,17 @@ def test_compat_warmup_stream_matches_batch_for_one_city(spark, tmp_path):
     cols = ["offset", "city", "window_start", "date_unix", "2t", "2t_lag_1h", "2t_lag_2h", "2t_lag_3h"]
     assert batch.count() > 0
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_late_payloads_come_out_once(spark, tmp_path):
+    """The payloads are made up for the test: one lands six days late, and then once more."""
+    from datetime import datetime
+
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    late = (3, 1, datetime(2024, 1, 1), "{}")
+    batches = [[(1, 1, datetime(2024, 1, 7), "{}"), (2, 1, datetime(2024, 1, 7), "{}")], [late, late], [late, (4, 1, datetime(2024, 1, 8), "{}")]]
+    for rows in batches:
+        spark.createDataFrame(rows, "payload_id long, station_id long, received_at timestamp, body string").coalesce(1).write.mode(
+            "append").parquet(landing)
+        ingest.start_payload_source(spark, landing, out, checkpoint).awaitTermination()
+    assert sorted(r["payload_id"] for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4]
