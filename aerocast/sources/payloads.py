@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerocast.sources.topics import STRICT_JSON, is_complete_object, with_parsed
+
 # Response groups and fields the jobs read; every leaf is parsed as DOUBLE so that a field holding
 # text, a boolean or an object reads as null (not a number). Unknown keys are ignored.
 PAYLOAD_PARSE_SCHEMA = (
@@ -18,13 +20,12 @@ REQUIRED_FIELDS = ["coord.lon", "coord.lat", "wind.speed", "wind.deg", "main.tem
                    "main.grnd_level", "main.humidity", "clouds.all", "dt", "timezone"]
 
 EMPTY_BODY = r"^\s*(\{\s*\})?\s*$"
-OBJECT_START = r"^\s*\{"
 
 
 def parse_body(body: str | Column = "body") -> Column:
     """The body parsed as a struct (null for an empty body)."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, PAYLOAD_PARSE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    return F.from_json(b, PAYLOAD_PARSE_SCHEMA, STRICT_JSON)
 
 
 def _field(parsed: str, path: str) -> Column:
@@ -35,9 +36,7 @@ def _field(parsed: str, path: str) -> Column:
 def status_columns(parsed: str = "p", body: str = "body") -> dict[str, Column]:
     """``status`` ('empty', 'malformed', 'missing', 'ok') and ``field`` (the first missing field)."""
     b = F.col(body)
-    # from_json also flags a type mismatch as corrupt, so only then is the text parsed again to tell
-    # broken JSON from a well-formed object with a non-numeric field.
-    malformed = (~b.rlike(OBJECT_START)) | (F.col(f"{parsed}._corrupt").isNotNull() & F.try_parse_json(b).isNull())
+    malformed = ~is_complete_object(b)
     first_missing = F.coalesce(*[F.when(_field(parsed, f).isNull(), F.lit(f)) for f in REQUIRED_FIELDS])
     status = (F.when(b.rlike(EMPTY_BODY), F.lit("empty"))
               .when(malformed, F.lit("malformed"))
@@ -48,7 +47,6 @@ def status_columns(parsed: str = "p", body: str = "body") -> dict[str, Column]:
 
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
     """Payload envelope plus the parsed body ``p`` (parsed once per row) and its validation status."""
-    from aerocast.sources.topics import with_parsed
     with_p = with_parsed(payloads, parse_body("body"), "p")
     return with_p.withColumns(status_columns("p", "body"))
 

@@ -14,6 +14,7 @@ from aerocast.functions.calendar import within_calendar
 from aerocast.operators.numbering import number_rows
 
 OBJECT_START = r"^\s*\{"
+STRICT_JSON = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Normalized observations as published by the ingest job. Numbers parse as DOUBLE so that text in
 # a numeric field reads as null; date_unix is converted to BIGINT afterwards.
@@ -33,7 +34,16 @@ LAG_RECORD_SCHEMA = (
 
 def parse_object(value: str | Column, schema: str) -> Column:
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    return F.from_json(v, schema, STRICT_JSON)
+
+
+def is_complete_object(text: Column) -> Column:
+    """True when the text is one JSON object and nothing else.
+
+    The parser stops behind the first value. As the only element of an array, the whole text has to be that value.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return text.rlike(OBJECT_START) & alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
 
 
 def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
@@ -50,8 +60,7 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
 def is_json_object(value: str | Column, parsed: str) -> Column:
     """True when the text is a complete JSON object (a type mismatch in a field does not matter)."""
     v = F.col(value) if isinstance(value, str) else value
-    return (v.rlike(OBJECT_START) & F.col(parsed).isNotNull()
-            & (F.col(f"{parsed}._corrupt").isNull() | F.try_parse_json(v).isNotNull()))
+    return is_complete_object(v) & F.col(parsed).isNotNull()
 
 
 def decode_observations(topic: DataFrame) -> DataFrame:

@@ -215,3 +215,32 @@ def test_row_offset_lags_keep_repeats(spark, data_root):
     import os
     hist = spark.read.parquet(os.path.join(data_root, "odd", "reanalysis_hourly.parquet"))
     assert timeseries.row_offset_lags(hist).count() == hist.count()
+
+
+def test_odd_payloads_are_classified_and_stop_nothing(spark):
+    """The payloads are made up for the test."""
+    from aerocast.operators import observations
+    from aerocast.sources.payloads import parsed_payloads
+
+    good = ('{"coord":{"lon":14.5,"lat":37.5},"wind":{"speed":1,"deg":2},"main":{"temp":280,"sea_level":1,"grnd_level":1,"humidity":3},'
+            '"clouds":{"all":5},"dt":1700000000,"timezone":3600}')
+    bodies = {good: "ok", good + " x": "malformed", good + good: "malformed", good + "," + good: "malformed",
+              good.replace('"', "'"): "malformed", good.replace("280", '"NaN"'): "missing", "": "empty", "[1]": "malformed",
+              good.replace("1700000000", "1700000000000"): "ok", good.replace("1700000000", "1e30"): "ok"}
+    rows = spark.createDataFrame([(i, 1, None, b) for i, b in enumerate(bodies)],
+                                 "payload_id long, station_id long, received_at timestamp, body string")
+    got = {r["payload_id"]: r["status"] for r in parsed_payloads(rows).collect()}
+    assert [got[i] for i in range(len(bodies))] == list(bodies.values())
+    assert observations.payload_times(rows).count() == 3
+    assert len(observations.payload_times(rows).collect()) == 3
+
+
+def test_odd_messages_stop_nothing(spark):
+    """The messages are made up for the test."""
+    from aerocast.operators.warmup import with_event_time
+
+    values = ['{"date_unix":1e30,"city":"A"}', '{"date_unix":1700000000,"city":"A"} x', '{"date_unix":1700000000,"city":"A"}']
+    topic = spark.createDataFrame([(i, 0, None, None, v) for i, v in enumerate(values)],
+                                  "offset long, partition int, timestamp timestamp, key string, value string")
+    got = {r["offset"]: (r["is_object"], r["event_time"] is not None) for r in with_event_time(topic).collect()}
+    assert got == {0: (True, False), 1: (False, False), 2: (True, True)}
