@@ -233,6 +233,9 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, as it came: five-word shingles, 80 percent of the union."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates, as it came: five-word shingles, 80 percent of the union.
+
+    Documents without a doc_id are all kept, and no other document goes because of them.
+    """
+    kept = near_duplicates(docs.where("doc_id is not null")).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))

@@ -73,6 +73,15 @@ def test_cleaning_keeps_columns_and_other_rows(spark, corpus):
         assert stage(spark, docs.limit(0), "").count() == 0
 
 
+def test_documents_without_an_id_are_kept(spark, corpus):
+    rng = random.Random(6)
+    rows = [*corpus, (None, prose(rng, 50), "unique"), (None, corpus[0][1], "copy"), (None, None, "empty")]
+    out = near_duplicates.drop_near_duplicates(spark, frame(spark, rows), "").collect()
+    assert sorted(r["score"] for r in out if r["doc_id"] is None) == ["copy", "empty", "unique"]
+    assert {r["doc_id"] for r in out if r["doc_id"] is not None} == {
+        r["doc_id"] for r in near_duplicates.drop_near_duplicates(spark, frame(spark, corpus), "").collect()}
+
+
 def test_leaks_are_found_verbatim_and_paraphrased(spark):
     rng = random.Random(8)
     words = [f"{a}{b}" for a in LOREM for b in LOREM]
