@@ -14,12 +14,12 @@ a partition is cut at powers of two, lengths that need no padding.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerocast.llm.tokenizer import WordTokenizer, tokenizer_file
 from aerocast.sources.tables import read_table
@@ -28,9 +28,10 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 POOL = 8192                  # remainders that are packed together
 SEQUENCES_PER_TASK = 1 << 40  # numbers that each partition may give to its sequences
-_PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
+_ROWS = 256                  # placed pieces that a task holds before it hands them on
+_PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def fill(counts: list[int], longest: int, capacity: int) -> dict[int, int]:
@@ -72,7 +73,7 @@ class Packer:
 
     def _place(self, piece: tuple[int | None, int, int, bytes], offset: int) -> int:
         doc_id, start, doc_tokens, ids = piece
-        self.rows.append((doc_id, start, len(ids) // 4, crc32(ids), doc_tokens, self.next, offset))
+        self.rows.append((doc_id, start, len(ids) // 4, ids, doc_tokens, self.next, offset))
         return offset + len(ids) // 4
 
     def _wait(self, piece: tuple[int | None, int, int, bytes]) -> None:
@@ -142,7 +143,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENC
     """Pack ``documents`` (doc_id, text) into sequences of at most ``capacity`` ids; one row per piece.
 
     ``tokenizer`` is the content of a tokenizer file; ``end_id`` closes each document, and a null text counts as
-    empty. ``sequence_id`` and ``offset`` say where a piece goes. A sequence shorter than ``capacity`` has a power of
+    empty. ``ids`` has the piece's ids, each as four bytes, lowest first; ``sequence_id`` and ``offset`` say where it goes. A sequence shorter than ``capacity`` has a power of
     two as its length if ``capacity`` is one.
     """
     end = np.array([end_id], "<u4").tobytes()
@@ -151,8 +152,10 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENC
         encoder = WordTokenizer.of_worker(tokenizer)
         packer = Packer(capacity, TaskContext.get().partitionId() * SEQUENCES_PER_TASK)
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                packer.add(doc_id, encoder.encode(text or "") + end)
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                packer.add(doc_id.as_py(), encoder.encode(text.as_py() or "") + end)
+                if len(packer.rows) >= _ROWS:
+                    yield packer.take()
             yield packer.take()
         packer.finish()
         yield packer.take()
@@ -161,11 +164,12 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENC
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the whole corpus into sequences of 2048 ids."""
-    return pack_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
-                          tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    """Where each piece of the corpus goes in sequences of 2048 ids, with the CRC32 of its ids in their place."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
+                            tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The same for documents that went through the cleaning stages."""
+    """The training sequences of documents that went through the cleaning stages, with their ids."""
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))

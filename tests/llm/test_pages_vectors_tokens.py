@@ -64,6 +64,17 @@ def test_every_id_is_packed_once(spark, tmp_path):
         assert at & (at - 1) == 0 and at <= 2048
 
 
+def test_sequences_hold_the_ids_of_their_documents(spark, tmp_path):
+    docs = spark.read.parquet(documents(spark, tmp_path) + "/documents.parquet")
+    got = packing.pack_corpus(spark, docs, "").collect()
+    want = expected("byte_bpe_50k.json")
+    found = {}
+    for r in sorted(got, key=lambda r: (r["doc_id"], r["start"])):
+        assert len(r["ids"]) == 4 * r["length"]
+        found[r["doc_id"]] = found.get(r["doc_id"], b"") + r["ids"]
+    assert found == {i: w.tobytes() for i, w in enumerate(want)}
+
+
 def test_fill_leaves_the_least_space():
     counts = [0] * 101
     for length in (60, 33, 33, 21, 5):
