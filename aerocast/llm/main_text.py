@@ -37,6 +37,8 @@ _NAMES = frozenset(
     "overlay pager pagination popup promo promotion recommended related replies reply respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split())
 _OF_READERS = frozenset("comment comments replies reply respond disqus".split())
+#: Names of parts that may hold articles other than the page's own.
+_OF_OTHERS = _OF_READERS | {"related", "recommended"}
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 _WORD = re.compile(r"[a-z0-9]+")
@@ -47,14 +49,21 @@ def host(url: str = "url") -> Column:
     return F.when(found != "", found)
 
 
-def _is_other_part(tag: str, attributes: str, in_main: bool) -> bool:
-    if tag in _ALWAYS or tag == "header" and not in_main:
+def _names(attributes: str) -> set[str]:
+    return {w for groups in _NAMED.findall(attributes) for w in _WORD.findall(" ".join(groups).lower())}
+
+
+def _is_other_part(tag: str, attributes: str, in_main: bool, wraps: bool) -> bool:
+    """Whether an element is known as something else than text; one that ``wraps`` the main part is not by name, nor as a form."""
+    if tag in _ALWAYS and not (wraps and tag == "form") or tag == "header" and not in_main:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
     if _HIDDEN.search(attributes):
         return True
-    names = {w for groups in _NAMED.findall(attributes) for w in _WORD.findall(" ".join(groups).lower())}
+    if wraps:
+        return False
+    names = _names(attributes)
     if tag == "article":
         return bool(names & _OF_READERS)
     return bool(names & _NAMES) or "header" in names and not in_main
@@ -64,6 +73,25 @@ def _key(html: str, page: Page, i: int) -> int:
     return xxhash.xxh64_intdigest(html[page.elements[i].start:page.ends[i]].encode("utf-8", "replace")) - (1 << 63)
 
 
+def _wrappers(page: Page) -> set[int]:
+    """Elements around the page's main part or heading.
+
+    Articles and headings after the first may be comments or links to other pages: what is named so is no wrapper of theirs.
+    """
+    parts = [i for i, e in enumerate(page.elements) if e.tag in ("main", "h1")
+             or e.tag == "article" and not _names(e.attributes) & _OF_READERS]
+    first = min(parts, key=lambda i: (page.elements[i].tag != "main", i), default=0)
+    found = set()
+    for part in parts:
+        around, i = [], page.elements[part].parent
+        while i > 0:
+            around.append(i)
+            i = page.elements[i].parent
+        if part == first or not any(_names(page.elements[i].attributes) & _OF_OTHERS for i in around):
+            found.update(around)
+    return found
+
+
 def _candidates(page: Page) -> list[int]:
     """Containers that hold neither the page's main part nor its heading."""
     spared = set()
@@ -81,9 +109,11 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
         return ""
     page = read(html)
     repeated = {i for i in _candidates(page) if _key(html, page, i) in template} if template else ()
+    wrappers = _wrappers(page)
     dropped, in_main = [False], [False]
     for i, e in enumerate(page.elements[1:], 1):
-        dropped.append(dropped[e.parent] or i in repeated or _is_other_part(e.tag, e.attributes, in_main[e.parent]))
+        dropped.append(dropped[e.parent] or i in repeated or _is_other_part(
+            e.tag, e.attributes, in_main[e.parent], i in wrappers))
         in_main.append(in_main[e.parent] or e.tag in _MAIN)
     marked = any(m and not d for m, d in zip(in_main, dropped))
     blocks: list[str] = []

@@ -119,6 +119,14 @@ def test_marked_article_without_other_parts():
     assert main_text.main_text(html) == "A\nOne\nTwo"
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content no-sidebar'", "form id=aspnetForm", "div class='post comments-open'"])
+@pytest.mark.parametrize("part", ["<article><h1>A</h1><p>One</article>", "<main><p>A<p>One</main>", "<h1>A</h1><p>One"])
+def test_wrappers_of_the_main_part_are_kept(wrapper, part):
+    html = (f"<body><{wrapper}>{part}<div class=sidebar>Side</div><form>Mail?</form></{wrapper.split()[0]}>"
+            "<section id=comments><article><p>Nice!</article></section></body>")
+    assert main_text.main_text(html) == "A\nOne"
+
+
 def test_archive_records_are_linked(spark, tmp_path):
     header = "HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Long: a\r\n b\r\n"
     rows = [("<urn:uuid:1>", "http://a.example/", "2024-01-01T00:00:00Z", header, "<p>Hello &amp; bye</p>"),
