@@ -2,7 +2,7 @@
 
 A site's template shows in the same piece of markup standing on many of its pages. Every container element of a page is
 hashed with all it holds; Spark counts on how many different pages of a host each hash stands, and what recurs on
-many of them is cut out of every page of that host. Menus, notices and the like that differ from page to page are known by
+several of them is cut out of every page of that host, however many pages the host has. Menus, notices and the like that differ from page to page are known by
 their element or by the words in their class, id or role. If a page marks its article or main part, the text is taken
 from there. Paragraphs and headings are never cut for recurring alone: an article may repeat a sentence.
 
@@ -20,12 +20,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerocast.llm.components import _through
 from aerocast.llm.markup import Page, read
-from aerocast.session import run_folder
 from aerocast.sources.tables import read_table
 
 LEAST_PAGES = 5        # different pages that a piece of template stands on, at least
-LEAST_SHARE = 0.3      # of the host's different pages
 
 _CONTAINERS = frozenset("div section ul ol dl table aside nav header footer form figure details menu fieldset center".split())
 _MAIN = frozenset(("main", "article"))
@@ -129,10 +128,10 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Per host, the hashes of the markup that its pages share: (host, template array<long>).
+    """The hashes of what each page shares with others of its host: (host, source, template array<long>).
 
-    ``pages`` has host, page_id and html. Pages with the same title count once, so copies of a page are no template.
-    As a template's parts each stand on a good share of a host's pages, a host has few of them.
+    ``pages`` has host, html and source, a hash of html. Pages with the same title count once, so copies of a page are no
+    template. Pages without any template have no row.
     """
     @F.pandas_udf("page long, parts array<long>")
     def parts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -144,29 +143,26 @@ def site_templates(pages: DataFrame) -> DataFrame:
                              list({_key(html, page, i) for i in _candidates(page)})))
             yield pd.DataFrame(rows, columns=["page", "parts"])
 
-    known = pages.where("host is not null and html is not null").select("host", parts("html").alias("p"))
-    seen = known.select("host", "p.page", F.explode(F.concat("p.parts", F.array(F.lit(None).cast("long")))).alias("part"))
-    n = seen.distinct().groupBy("host", "part").count()  # a null part stands for the page itself
-    of_host = n.where("part is null").select("host", F.col("count").alias("pages"))
-    return n.where(F.col("part").isNotNull() & (F.col("count") >= LEAST_PAGES)).join(of_host, "host").where(
-        F.col("count") >= LEAST_SHARE * F.col("pages")).groupBy("host").agg(F.collect_list("part").alias("template"))
+    known = _through(pages.where("host is not null and html is not null").select("host", "source", parts("html").alias("p")).select(
+        "host", "source", "p.*"), "page-parts")
+    seen = known.select("host", "source", "page", F.explode("parts").alias("part"))
+    shared = _through(seen.select("host", "part", "page").distinct().groupBy("host", "part").count().where(
+        F.col("count") >= LEAST_PAGES).select("host", "part"), "shared-parts")
+    return seen.join(shared, ["host", "part"]).groupBy("host", "source").agg(F.collect_set("part").alias("template"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text, to ``pages`` (page_id, url, html), and take html away."""
-    spark = pages.sparkSession
-    with_host = pages.select("page_id", "url", "html", host().alias("host"))
-    folder = run_folder(spark, "site-templates")
-    site_templates(with_host).write.parquet(folder)
-    # Read back, the table has a known size: Spark sends it to all tasks if it is small and else joins by host.
-    templates = spark.read.schema("host string, template array<long>").parquet(folder)
+    with_host = pages.select("page_id", "url", "html", host().alias("host"), F.xxhash64("html").alias("source"))
+    # Read back, the table has a known size: Spark sends it to all tasks if it is small and else joins by page.
+    templates = _through(site_templates(with_host), "site-templates")
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for htmls, of_site in batches:
-            yield pd.Series([main_text(h, frozenset(() if t is None else t)) for h, t in zip(htmls, of_site)], dtype=object)
+        for htmls, of_page in batches:
+            yield pd.Series([main_text(h, frozenset(() if t is None else t)) for h, t in zip(htmls, of_page)], dtype=object)
 
-    return with_host.join(templates, "host", "left").select("page_id", "url", texts("html", "template").alias("text"))
+    return with_host.join(templates, ["host", "source"], "left").select("page_id", "url", texts("html", "template").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

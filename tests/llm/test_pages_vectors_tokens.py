@@ -113,6 +113,14 @@ def test_site_template_is_cut_and_article_kept(spark):
     assert (got[50], got[51], got[52]) == ("alone", "", "")
 
 
+def test_template_of_a_small_section_is_cut(spark):
+    rows = [(i, f"http://site.example/{i}", f"<title>T{i}</title><div class=x{i % 8}>Section {i % 8}</div><div><h1>Head {i}</h1></div>")
+            for i in range(48)]
+    rows += [(99, "http://site.example/99", "<title>T99</title><div class=own>Own part</div><div><h1>Head 99</h1></div>")]
+    got = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Head {i}" for i in range(48)} | {99: "Own part\nHead 99"}
+
+
 def test_marked_article_without_other_parts():
     html = ("<header>Site</header><article><h1>A</h1><p>One</p><aside>Also</aside><div class='ad top'>Buy</div><p>Two"
             "<section id=comments><p>Nice!</p></section></article><p>Outside</p><footer>F</footer>")
