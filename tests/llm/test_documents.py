@@ -98,6 +98,23 @@ def test_leaks_are_found_verbatim_and_paraphrased(spark):
     assert decontamination.find_leaks(frame(spark, []), benchmark).count() == 0
 
 
+@pytest.mark.parametrize("length", [20, 40])
+def test_leaks_are_found_however_many_words_changed(spark, length):
+    """Items with 50 to 80 percent of their words kept, the answer among them, in documents made up of other words."""
+    rng = random.Random(length)
+    words = [f"{a}{b}" for a in LOREM for b in LOREM]
+    text = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    items = [(k, text(length - 4) + ". " + text(4)) for k in range(80)]
+    docs = [(1000 + i, text(150), "") for i in range(60)]
+    for k, item in items:
+        own = item.split()
+        for at in rng.sample(range(length - 4), int(length * (0.5 - k % 4 * 0.1))):
+            own[at] = f"other{at}"
+        docs.append((k, f"{text(30 + k)} {' '.join(own)} {text(50)}", ""))
+    found = decontamination.find_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k, _ in items}
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_in_order([1, 2, 3, 2, 5], [2, 9, 3, 5, 2]) == 3
     assert decontamination.common_in_order([], [1]) == 0
