@@ -4,6 +4,8 @@ A document is the set of its word shingles. Sets that are equal count once. Each
 the documents by minwise tokens of their sets, chosen anew on every level: similar sets mostly choose the same token and
 stay together. A node with few documents is compared exhaustively, by sketches of the sets; a larger one branches
 again. What still is large after the last level shares so many tokens that it counts as similar as a whole.
+Documents as alike as asked for choose the same token with that probability on every level. From this follows how many
+trees it takes until they meet in one almost surely, even if their node stays large on all levels.
 
 The pairs found so only say which documents may belong together. Within these groups the full sets are compared, and only
 that decides. A group too large for one task is dealt out in blocks, each with the same few leaders, which tie
@@ -14,6 +16,7 @@ Null texts, and those without words, have an empty set and are linked with nothi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,16 +29,24 @@ from aerocast.llm.components import _through, connected
 from aerocast.llm.shingles import mix, shingle_sets
 from aerocast.sources.tables import read_table
 
-TREES, LEVELS = 8, 8
+RECALL = 0.999      # least probability that two documents which are just alike enough meet in a tree
+LEVELS = 4
+TOKENS = 64         # minwise tokens of a sketch
 NODE = 256          # documents of a node that are compared with one another
 BLOCK = 512         # documents of a group that are compared with one another
 LEADERS = 8
 DOUBT = 0.2         # a sketch misses the true similarity by less, but for one pair in many thousands
-_SEEDS = np.random.default_rng(5).integers(0, 1 << 63, TREES * LEVELS, np.uint64) * np.uint64(2) + np.uint64(1)
+_SEEDS = np.random.default_rng(5).integers(0, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def trees(similarity: float) -> int:
+    """How many trees it takes for ``RECALL``, as far as a sketch has tokens for them."""
+    apart = 1 - similarity ** LEVELS
+    return min(TOKENS // LEVELS, math.ceil(math.log(1 - RECALL) / math.log(apart))) if apart > 0 else 1
 
 
 def sketches(documents: DataFrame, words: int) -> DataFrame:
-    """Per document: size and key of its shingle set, and a minwise token for each tree and level."""
+    """Per document: size and key of its shingle set, and its minwise tokens."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
@@ -92,7 +103,7 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 
 def possible_links(sets: DataFrame, similarity: float) -> DataFrame:
     """Edges (a, b) that connect all sets (id, tokens) which may be ``similarity`` alike or more."""
-    share = (TREES * LEVELS) * max(similarity - DOUBT, 0.0)
+    share = TOKENS * max(similarity - DOUBT, 0.0)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = [], []
@@ -114,7 +125,7 @@ def possible_links(sets: DataFrame, similarity: float) -> DataFrame:
         return tokens.map(lambda t: np.asarray(t, np.int32).astype(np.uint8).tobytes())
 
     nodes = sets.select("id", low_bytes("tokens").alias("short"), F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("tokens", t * LEVELS + 1, LEVELS))).alias("tree", "path")
+        F.sequence(F.lit(0), F.lit(trees(similarity) - 1)), lambda t: F.slice("tokens", t * LEVELS + 1, LEVELS))).alias("tree", "path")
     ).withColumn("node", F.col("tree").cast("long"))
     edges = None
     for level in range(LEVELS):

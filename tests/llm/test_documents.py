@@ -48,6 +48,28 @@ def test_near_duplicates_match_brute_force(spark, corpus):
         i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_texts_just_alike_enough_meet_in_a_tree(similarity):
+    together = similarity ** near_duplicates.LEVELS  # in one tree, if their node is large on all levels
+    assert 1 - (1 - together) ** near_duplicates.trees(similarity) >= 0.999
+
+
+def test_edited_copies_of_a_large_template_are_linked(spark):
+    """Pages that differ in one field, and copies with two edits more, which share 83 percent with each of the pages."""
+    rng = random.Random(9)
+    core = [f"{a}{b}" for a in LOREM for b in LOREM[:5]]
+    rows = []
+    for i in range(500):
+        page = core.copy()
+        page[50] = f"field{i}"
+        if i >= 400:
+            for at in rng.choice([(10, 30), (20, 70), (65, 90), (5, 85)]):
+                page[at + i % 4] = f"edit{i}"
+        rows.append((i, " ".join(page), ""))
+    got = near_duplicates.near_duplicates(frame(spark, rows), words=3, percent=83).collect()
+    assert {r["component_id"] for r in got} == {0}
+
+
 def test_repeated_bytes_match_brute_force(spark, corpus, tmp_path):
     frame(spark, corpus).write.parquet(str(tmp_path / "documents.parquet"))
     seen, want = set(), {}
