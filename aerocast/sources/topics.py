@@ -1,17 +1,21 @@
 """Topic messages: JSON value schemas, decoding, and a key/value folder standing in for a broker topic.
 
-A topic here is a folder of Parquet files holding ``offset, partition, timestamp, key, value``. The
-same jobs read a Kafka topic when the connector is on the class path (``format='kafka'``).
+A topic here is a folder of Parquet files holding ``offset, partition, timestamp, key, value``. Every job that
+takes such a folder takes a ``KafkaTopic`` as well, if the connector is on the class path.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import os
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.functions.calendar import within_calendar
 from aerocast.operators.numbering import number_rows
+from aerocast.session import run_folder
+from aerocast.sources import files
 
 OBJECT_START = r"^\s*\{"
 STRICT_JSON = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,6 +36,14 @@ LAG_RECORD_SCHEMA = (
     "`2t_lag_2h` double, `2t_lag_3h` double, timestamp string, _corrupt string")
 
 
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A topic of a Kafka cluster; ``options`` holds at least ``kafka.bootstrap.servers``."""
+
+    name: str
+    options: dict[str, str] = field(default_factory=dict)
+
+
 def parse_object(value: str | Column, schema: str) -> Column:
     v = F.col(value) if isinstance(value, str) else value
     return F.from_json(v, schema, STRICT_JSON)
@@ -90,10 +102,7 @@ def write_topic(records: DataFrame, path: str, order: list[str] | None = None) -
     (``number_rows``). Returns the published rows.
     """
     spark = records.sparkSession
-    try:
-        last = spark.read.parquet(path).agg(F.max("offset")).first()[0]
-    except AnalysisException:
-        last = None
+    last = spark.read.parquet(path).agg(F.max("offset")).first()[0] if files.exists(spark, path) else None
     start = 0 if last is None else last + 1
     numbered = number_rows(records, order, start=start, name="offset")
     out = numbered.select("offset", F.lit(0).alias("partition"), F.current_timestamp().alias("timestamp"),
@@ -102,7 +111,43 @@ def write_topic(records: DataFrame, path: str, order: list[str] | None = None) -
     return read_topic(spark, path).where(F.col("offset") >= start)
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """All messages of a topic folder from the earliest offset, key and value as text."""
-    return spark.read.parquet(path).select("offset", "partition", "timestamp",
-                                           F.col("key").cast("string"), F.col("value").cast("string"))
+def read_topic(spark: SparkSession, topic: str | KafkaTopic) -> DataFrame:
+    """All messages of a topic from the earliest offset, key and value as text."""
+    if isinstance(topic, KafkaTopic):
+        rows = spark.read.format("kafka").options(subscribe=topic.name, **topic.options).load()
+    else:
+        rows = spark.read.parquet(topic)
+    return rows.select("offset", "partition", "timestamp", F.col("key").cast("string"), F.col("value").cast("string"))
+
+
+def publish_batch(records: DataFrame, topic: str | KafkaTopic, batch_id: int) -> bool:
+    """Publish the ``key, value`` records of one micro-batch. False if this batch had been published before.
+
+    In a folder, a batch is written aside and then put in place in one step, under its number: readers see all of it or
+    nothing, and a batch run again after a failure changes nothing. A folder takes the batches of one job only. Offsets
+    are taken from ``records``, if they have any. Kafka has no such step: a batch run again is published twice, and
+    readers count a message once per key.
+    """
+    if isinstance(topic, KafkaTopic):
+        records.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value").write.format("kafka").options(
+            topic=topic.name, **topic.options).save()
+        return True
+    spark = records.sparkSession
+    place = os.path.join(topic, f"batch={batch_id}")
+    if files.exists(spark, place):
+        return False
+    numbered = records if "offset" in records.columns else number_rows(records, start=batch_id << 32, name="offset")
+    aside = os.path.join(run_folder(spark, "publish"), "batch")
+    numbered.select("offset", F.lit(0).alias("partition"), F.current_timestamp().alias("timestamp"),
+                    F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")).write.parquet(aside)
+    return files.move(spark, aside, place)
+
+
+# A forecast as published: the message's value.
+FORECAST_SCHEMA = "latitude double, longitude double, date_unix bigint, city string, timestamp string, `2t_future_1h` double"
+
+
+def read_forecasts(spark: SparkSession, topic: str | KafkaTopic) -> DataFrame:
+    """The forecasts on a topic: offset, the fields of each value, key and value."""
+    parsed = with_parsed(read_topic(spark, topic), F.from_json("value", FORECAST_SCHEMA), "f")
+    return parsed.select("offset", "f.city", "f.latitude", "f.longitude", "f.date_unix", "f.timestamp", "f.2t_future_1h", "key", "value")

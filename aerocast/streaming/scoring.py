@@ -9,40 +9,39 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from aerocast.model.store import load_model
 from aerocast.operators import scoring
-from aerocast.sources.topics import decode_lag_records
+from aerocast.sources.topics import KafkaTopic, decode_lag_records, publish_batch, read_forecasts
 from aerocast.streaming.common import run_available, topic_stream, write_batch
 
-FORECAST_COLUMNS = ["offset", "city", "latitude", "longitude", "date_unix", "timestamp", "2t_future_1h", "key", "value"]
 
-
-def start_forecast_stream(spark: SparkSession, topic: str, model_dir: str, out: str, rejects: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True):
-    model = PipelineModel.load(model_dir)
+def start_forecast_stream(spark: SparkSession, topic: str | KafkaTopic, model_dir: str, forecasts: str | KafkaTopic, rejects: str,
+                          checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Score each record of ``topic`` with the saved model and publish it to the ``forecasts`` topic under the record's offset."""
+    model = load_model(spark, model_dir)
     records = decode_lag_records(topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(scoring.forecast_rejects(batch), rejects, batch_id)
-        write_batch(scoring.forecasts(model, batch).select(*FORECAST_COLUMNS), out, batch_id)
+        publish_batch(scoring.forecasts(model, batch), forecasts, batch_id)
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def forecast_until_caught_up(spark: SparkSession, topic: str, model_dir: str, out_dir: str,
+def forecast_until_caught_up(spark: SparkSession, topic: str | KafkaTopic, model_dir: str, out_dir: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    q = start_forecast_stream(spark, topic, model_dir, os.path.join(out_dir, "forecasts"),
-                              os.path.join(out_dir, "rejects"), os.path.join(out_dir, "_checkpoint"),
-                              max_files_per_trigger)
-    run_available(q)
-    return spark.read.parquet(os.path.join(out_dir, "forecasts")).drop("batch")
+    """Score what ``topic`` holds by now and return all forecasts published so far, read from their topic."""
+    forecasts = os.path.join(out_dir, "forecasts")
+    run_available(start_forecast_stream(spark, topic, model_dir, forecasts, os.path.join(out_dir, "rejects"),
+                                        os.path.join(out_dir, "_checkpoint"), max_files_per_trigger))
+    return read_forecasts(spark, forecasts)
 
 
-def start_console(spark: SparkSession, topic: str, checkpoint: str, max_files_per_trigger: int | None = None,
+def start_console(spark: SparkSession, topic: str | KafkaTopic, checkpoint: str, max_files_per_trigger: int | None = None,
                   available_now: bool = True):
     """Print every micro-batch of decoded lag records in full (no row limit, no truncation)."""
     records = decode_lag_records(topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerocast.operators import serving
 from aerocast.sources.serving import upsert_serving
+from aerocast.sources.topics import KafkaTopic
 from aerocast.streaming.common import run_available, topic_stream, write_batch
 
 
-def start_serve_current(spark: SparkSession, topic: str, table: str, rejects: str, checkpoint: str,
+def start_serve_current(spark: SparkSession, topic: str | KafkaTopic, table: str, rejects: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     stream = topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger)
 
@@ -28,7 +29,7 @@ def start_serve_current(spark: SparkSession, topic: str, table: str, rejects: st
     return writer.start()
 
 
-def serve_current_until_caught_up(spark: SparkSession, topic: str, out_dir: str,
+def serve_current_until_caught_up(spark: SparkSession, topic: str | KafkaTopic, out_dir: str,
                                   max_files_per_trigger: int | None = None) -> None:
     q = start_serve_current(spark, topic, os.path.join(out_dir, "current"), os.path.join(out_dir, "rejects"),
                             os.path.join(out_dir, "_checkpoint"), max_files_per_trigger)

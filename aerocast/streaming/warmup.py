@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aerocast.operators import warmup
 from aerocast.sources.serving import upsert_serving
+from aerocast.sources.topics import KafkaTopic
 from aerocast.streaming.common import run_available, topic_stream
 
 LATE_AFTER = "1 hour"
@@ -42,7 +43,7 @@ def lag_record_stream(topic: DataFrame, late_after: str = LATE_AFTER) -> DataFra
                        F.timestamp_seconds("date_unix").alias("timestamp"), F.unix_seconds(F.col("w.end")).alias("order"))
 
 
-def start_warmup_stream(spark: SparkSession, topic: str, table: str, checkpoint: str,
+def start_warmup_stream(spark: SparkSession, topic: str | KafkaTopic, table: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True,
                         late_after: str = LATE_AFTER):
     records = lag_record_stream(topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger), late_after)
@@ -56,7 +57,7 @@ def start_warmup_stream(spark: SparkSession, topic: str, table: str, checkpoint:
     return writer.start()
 
 
-def warmup_until_caught_up(spark: SparkSession, topic: str, out_dir: str, max_files_per_trigger: int | None = None,
+def warmup_until_caught_up(spark: SparkSession, topic: str | KafkaTopic, out_dir: str, max_files_per_trigger: int | None = None,
                            late_after: str = LATE_AFTER) -> DataFrame:
     table = os.path.join(out_dir, "lag_records")
     q = start_warmup_stream(spark, topic, table, os.path.join(out_dir, "_checkpoint"), max_files_per_trigger,

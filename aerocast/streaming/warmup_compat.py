@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from aerocast.operators import warmup
-from aerocast.sources.topics import decode_observations
+from aerocast.sources.topics import KafkaTopic, decode_observations
 from aerocast.streaming.common import run_available, topic_stream, write_batch
 
 WINDOW_S = 280 * 60
@@ -84,7 +84,7 @@ def compat_record_stream(topic: DataFrame) -> DataFrame:
             .applyInPandasWithState(_gate, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
 
 
-def start_compat_warmup(spark: SparkSession, topic: str, out: str, checkpoint: str,
+def start_compat_warmup(spark: SparkSession, topic: str | KafkaTopic, out: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     records = compat_record_stream(topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger))
     writer = records.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
@@ -93,7 +93,7 @@ def start_compat_warmup(spark: SparkSession, topic: str, out: str, checkpoint: s
     return writer.start()
 
 
-def compat_until_caught_up(spark: SparkSession, topic: str, out_dir: str,
+def compat_until_caught_up(spark: SparkSession, topic: str | KafkaTopic, out_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     out = os.path.join(out_dir, "records")
     run_available(start_compat_warmup(spark, topic, out, os.path.join(out_dir, "_checkpoint"), max_files_per_trigger))

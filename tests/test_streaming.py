@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from aerocast.operators import observations as obs
@@ -10,9 +12,10 @@ from aerocast.operators import warmup as warmup_ops
 from aerocast.plans import serving as serving_jobs
 from aerocast.sources import tables
 from aerocast.sources.serving import read_serving
-from aerocast.sources.topics import decode_lag_records
-from aerocast.streaming import ingest, scoring, warmup
+from aerocast.sources.topics import KafkaTopic, decode_lag_records, publish_batch, read_topic
+from aerocast.streaming import forecasting, ingest, scoring, warmup
 from aerocast.streaming import serving as serving_stream
+from aerocast.streaming.common import topic_stream
 
 
 def _land(df, folder, order, cuts):
@@ -81,6 +84,55 @@ def test_forecast_stream_equals_batch(spark, data_root, tmp_path):
     assert rejected + streamed.count() == topic.count()
 
 
+def test_a_batch_is_published_once(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    records = spark.createDataFrame([("a", "1"), (None, "2")], "key string, value string")
+    assert publish_batch(records, topic, 0) and publish_batch(records, topic, 1)
+    before = _rows(read_topic(spark, topic), ["offset", "key", "value"])
+    assert not publish_batch(records, topic, 1)
+    assert _rows(read_topic(spark, topic), ["offset", "key", "value"]) == before
+    assert len({r[0] for r in before}) == len(before) == 4
+    copy = str(tmp_path / "copy")
+    for _ in range(2):  # a stream reads such a topic, and goes on after a restart
+        query = topic_stream(spark, topic).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ckpt")).trigger(
+            availableNow=True).start(copy)
+        query.awaitTermination()
+        publish_batch(records.limit(1), topic, 2)
+    assert spark.read.parquet(copy).count() == 5
+
+
+def test_kafka_topics_need_the_connector(spark):
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        scoring.start_console(spark, KafkaTopic("lags", {"kafka.bootstrap.servers": "nowhere:9092"}), "unused")
+
+
+def test_topic_forecasts_count_late_readings(spark, data_root, tmp_path):
+    """The readings are made up for the test. Hour 2 of city A comes last and completes four records."""
+    import datetime
+    import json
+    _, model_dir = serving_jobs.saved_model(spark, os.path.join(data_root, "sf0.001"))
+    hours = [("A", h) for h in (0, 1, 3, 4, 5)] + [("B", h) for h in (0, 1, 2, 3, 3)] + [("A", 2), ("A", 6)]
+    rows = [(i, 0, datetime.datetime(2024, 1, 1), None, json.dumps(
+        {"city": city, "date_unix": 1_704_067_200 + 3600 * h + 60 * i, "2t": 280.0 + h, "latitude": 45.0, "longitude": 9.0, "wind_speed": 2.0,
+         "msl": 101_000.0, "sp": 99_000.0, "ssrd": 0.0, "tcc": 0.5, "humidity": 50.0})) for i, (city, h) in enumerate(hours)]
+    rows += [(20, 0, datetime.datetime(2024, 1, 1), None, "{broken"), (21, 0, datetime.datetime(2024, 1, 1), None, '{"city":"A"}')]
+    topic = spark.createDataFrame(rows, "offset long, partition int, timestamp timestamp, key string, value string")
+    results = []
+    for name, cuts in {"whole": [], "cut": [3, 8, 10]}.items():
+        landing, out = str(tmp_path / name / "topic"), str(tmp_path / name / "out")
+        _land(topic.where("offset <= 10"), landing, "offset", cuts)
+        forecasting.forecast_topic_until_caught_up(spark, landing, model_dir, out, max_files_per_trigger=1)
+        _land(topic.where("offset > 10"), landing, "offset", [])
+        results.append(forecasting.forecast_topic_until_caught_up(spark, landing, model_dir, out, max_files_per_trigger=1))
+        assert spark.read.parquet(os.path.join(out, "rejects", "messages")).count() == 2
+    columns = ["city", "date_unix", "latitude", "longitude", "2t_future_1h", "key", "value"]
+    assert _rows(results[0], columns) == _rows(results[1], columns)
+    assert [(r["city"], r["date_unix"] % 86400 // 3600) for r in results[0].orderBy("city", "date_unix").collect()] == [
+        ("A", 3), ("A", 4), ("A", 5), ("A", 6), ("B", 3)]
+    batch = warmup_ops.warmup_lags(topic)
+    assert _rows(results[0], ["city", "date_unix"]) == _rows(batch, ["city", "date_unix"])
+
+
 def test_warmup_stream_matches_batch_on_ordered_input(spark, tmp_path):
     import datetime
     # Readings made up for the test: two cities with a missing hour each.
