@@ -87,6 +87,52 @@ def solve_factor(r: np.ndarray, rcond: float | None = None) -> tuple[float, np.n
     return float(intercept), slopes
 
 
+def period_factors(rows: DataFrame, tasks: int) -> dict[int, np.ndarray]:
+    """One R factor of [1, x, y] for each ``period`` (int) of ``rows`` (period, x, y), all from one pass."""
+    def factor(batches):
+        import numpy as np
+        import pandas as pd
+        held = {}
+        for pdf in batches:
+            for period, part in pdf.groupby("period"):
+                a = np.column_stack([np.ones(len(part)), np.stack(part["x"].to_numpy()), part["y"].to_numpy(dtype=float)])
+                held[period] = np.linalg.qr(np.vstack([held[period], a]) if period in held else a, mode="r")
+        for period, r in held.items():
+            yield pd.DataFrame({"period": [period], "r": [r.ravel()], "w": [r.shape[1]]})
+
+    def merge(batches):
+        import numpy as np
+        import pandas as pd
+        held = {}
+        for pdf in batches:
+            for period, r, w in zip(pdf["period"], pdf["r"], pdf["w"]):
+                blocks = [held[period]] if period in held else []
+                held[period] = np.linalg.qr(np.vstack([*blocks, np.asarray(r).reshape(-1, w)]), mode="r")
+        for period, r in held.items():
+            yield pd.DataFrame({"period": [period], "r": [r.ravel()], "w": [r.shape[1]]})
+
+    schema = "period int, r array<double>, w int"
+    factors = rows.mapInPandas(factor, schema).repartition(tasks).mapInPandas(merge, schema).collect()
+    stacked: dict[int, list[np.ndarray]] = {}
+    for f in factors:
+        stacked.setdefault(f["period"], []).append(np.asarray(f["r"]).reshape(-1, f["w"]))
+    return {period: _stack_factor(blocks, blocks[0].shape[1]) for period, blocks in stacked.items()}
+
+
+def solve_scaled(r: np.ndarray, rcond: float) -> tuple[float, np.ndarray]:
+    """As ``solve_factor``, with every term first divided by its standard deviation, which the factor holds as well.
+
+    The coefficients returned are those of the terms as they came.
+    """
+    spread = np.linalg.norm(r[1:, 1:-1], axis=0)
+    # A constant term differs from its mean by rounding only.
+    scale = np.where(spread > 1e-12 * np.abs(r[0, 1:-1]), spread, np.inf)
+    scaled = r.copy()
+    scaled[:, 1:-1] /= scale
+    intercept, slopes = solve_factor(scaled, rcond)
+    return intercept, slopes / scale
+
+
 class ExactLeastSquares(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol,
                         DefaultParamsReadable, DefaultParamsWritable):
     """Least squares with an intercept and no penalty, solved by a distributed tall-skinny QR."""

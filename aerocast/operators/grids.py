@@ -34,13 +34,12 @@ def variable_name(short_name: str = "shortName", level: str = "level") -> Column
 def valid_time(date: str = "dataDate", time: str = "dataTime", step: str = "stepRange", shift_hours: int = 0) -> Column:
     """Epoch seconds of dataDate (yyyymmdd) + dataTime (HHMM, unpadded) + the end of stepRange, in UTC.
 
-    ``shift_hours`` adds whole hours (1 reproduces exports that were one hour late).
+    ``shift_hours`` adds whole hours (1 reproduces exports that were one hour late). A date that doesn't exist, or a step
+    that is no number, gives null.
     """
-    d = F.col(date)
-    day = F.make_date(F.floor(d / 10000).cast("int"), F.pmod(F.floor(d / 100), F.lit(100)).cast("int"),
-                      F.pmod(d, F.lit(100)).cast("int"))
+    day = F.try_to_timestamp(F.lpad(F.col(date).cast("string"), 8, "0"), F.lit("yyyyMMdd")).cast("date")
     t = F.col(time)
-    hours = F.floor(t / 100) + F.substring_index(F.col(step), "-", -1).cast("int") + F.lit(shift_hours)
+    hours = F.floor(t / 100) + F.substring_index(F.col(step), "-", -1).try_cast("int") + F.lit(shift_hours)
     minutes = F.pmod(t, F.lit(100))
     return (F.unix_date(day).cast("bigint") * 86400 + hours * 3600 + minutes * 60).cast("bigint")
 
@@ -51,6 +50,11 @@ def decode_failures(messages: DataFrame) -> DataFrame:
     return messages.groupBy("path").agg(F.min(F.when(err, F.col("message_no"))).alias("failed_at"))
 
 
+def undated_messages(messages: DataFrame) -> DataFrame:
+    """Decoded messages whose time can't be told from their header. Their values stand in history rows without a time."""
+    return messages.where(F.col("decode_error").isNull() & valid_time().isNull()).select(*MESSAGE_HEADER)
+
+
 def decode_report(messages: DataFrame) -> DataFrame:
     """Per path: messages kept, where decoding failed, how many were lost after, and the error.
 

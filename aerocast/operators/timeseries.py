@@ -3,18 +3,17 @@
 Two ways to take lags from the hourly history:
 
 - ``exact_hour_lags`` (the default) looks up the value exactly k hours earlier at the same place and
-  leaves null when that hour is absent, so gaps never mislabel a lag. It is a shift-and-aggregate:
-  each row is copied to the hours it is a lag or label for and one ``groupBy`` on (place, hour)
-  gathers them. No window ever holds a whole place, duplicate hours collapse in the map-side partial
-  aggregate, and a hot place spreads over many tasks.
+  leaves null when that hour is absent, so gaps never mislabel a lag. Each place's series is cut into
+  blocks of time and looked through by windows over one block each; only rows at a block's edge are
+  copied. One shuffle serves both the choice among repeated hours and the windows.
 - ``row_offset_lags`` takes the k-th previous row of the place, however far back in time, as the
   history export's training step did. Rows are numbered within their place by a distributed
-  range sort, and the same shift-and-aggregate runs on (place, row number).
+  range sort; each is then copied to the row numbers it is a lag or label for, and grouped by them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocast.functions.calendar import calendar_columns
@@ -84,25 +83,37 @@ def exact_hour_lags(history: DataFrame, value: str = "t2m", lags: tuple[int, ...
     its use as a lag always agree.
     """
     carry = carry if carry is not None else [c for c in VARIABLES if c != value]
-    # Copy k = 0 is the row itself; copy k > 0 is this row seen as the k-step lag of hour t + k*step;
-    # copy k = -lead is this row seen as the label of hour t - lead*step.
-    offsets = [0, *lags, -lead]
-    copies = F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"), (F.col(time_col) + F.lit(k * step)).alias("target"))
-        for k in offsets]))
-    exploded = history.select(*keys, *carry, value, copy_preference(value).alias("_pref"), copies.alias("c")).select(
-        *keys, *carry, value, "_pref", F.col("c.k").alias("k"), F.col("c.target").alias(time_col))
+    rows = in_time_blocks(history.withColumn("_pref", copy_preference(value)), keys, time_col, step, max(lags), lead)
+    hours = rows.groupBy(*keys, BLOCK, time_col).agg(*[F.max_by(c, "_pref").alias(c) for c in [value, *carry]])
+    block = Window.partitionBy(*keys, BLOCK).orderBy(time_col)
+
+    def at(k: int) -> Column:
+        return F.max(value).over(block.rangeBetween(k * step, k * step))
+
+    return hours.select("*", *[at(-k).alias(f"2t_lag_{k}h") for k in lags], at(lead).alias(LABEL)).where(
+        own_block(time_col, step)).drop(BLOCK)
+
 
-    def pick(c: str, k: int) -> Column:
-        hit = F.col("k") == k
-        return F.max_by(F.when(hit, F.col(c)), F.when(hit, F.col("_pref")))
+BLOCK = "_block"
+BLOCK_STEPS = 1024
 
-    aggs = [F.count_if(F.col("k") == 0).alias("_present"), pick(value, 0).alias(value)]
-    aggs += [pick(c, 0).alias(c) for c in carry]
-    aggs += [pick(value, k).alias(f"2t_lag_{k}h") for k in lags]
-    aggs += [pick(value, -lead).alias(LABEL)]
-    grouped = exploded.groupBy(time_col, *keys).agg(*aggs)
-    return grouped.where(F.col("_present") > 0).drop("_present")
+
+def _block(time_col: str, step: int, shift: int = 0) -> Column:
+    return F.floor((F.col(time_col) + F.lit(shift * step)) / F.lit(step * BLOCK_STEPS))
+
+
+def in_time_blocks(series: DataFrame, keys: list[str], time_col: str, step: int, before: int, after: int) -> DataFrame:
+    """Cut each place's series into blocks of time (``BLOCK``), for windows that no long series fills.
+
+    A row near a block's edge is copied to the next one if a row there may look at it, up to ``before`` steps back or
+    ``after`` steps ahead. Keep only ``own_block`` rows of what comes out.
+    """
+    blocks = F.array_distinct(F.array(*[_block(time_col, step, shift) for shift in (0, before, -after)]))
+    return series.withColumn(BLOCK, F.explode(blocks)).repartition(*keys, BLOCK)
+
+
+def own_block(time_col: str, step: int) -> Column:
+    return F.col(BLOCK) == _block(time_col, step)
 
 
 def row_offset_lags(history: DataFrame, value: str = "t2m", lags: tuple[int, ...] = LAG_HOURS,
@@ -155,3 +166,30 @@ def wind_features(history: DataFrame) -> DataFrame:
     """Wind speed and direction of every history row, in both conventions."""
     return history.select("date_unix", *PLACE, wind_speed().alias("wind_speed"),
                           wind_direction().alias("wind_deg"), wind_direction_compat().alias("wind_deg_compat"))
+
+
+def gap_report(history: DataFrame) -> DataFrame:
+    """Per place: its span, its rows, missing and repeated hours, revised ones, and the hours that gaps cost training.
+
+    An hour is revised if its rows differ in any column. It is lost to gaps if it has a row, but one of the three hours
+    before it or the one after has none. The first three hours and the last can't have them all and don't count.
+    """
+    values = [c for c in history.columns if c not in (*PLACE, "date_unix")]
+    changed = F.lit(False)
+    for c in values:  # NaN equals NaN and null equals null here
+        changed = changed | ~F.min(F.col(f"`{c}`")).eqNullSafe(F.max(F.col(f"`{c}`"))) | ~F.count(F.col(f"`{c}`")).isin(0, F.count("*"))
+    hours = history.groupBy(*PLACE, "date_unix").agg(F.count("*").alias("n"), changed.cast("int").alias("revised"))
+    block = Window.partitionBy(*PLACE, BLOCK).orderBy("date_unix")
+    around = [F.count("*").over(block.rangeBetween(k * HOUR_SECONDS, k * HOUR_SECONDS)) for k in (-3, -2, -1, 1)]
+    known = in_time_blocks(hours, PLACE, "date_unix", HOUR_SECONDS, 3, 1).withColumn(
+        "short", F.least(*around) == 0).where(own_block("date_unix", HOUR_SECONDS))
+    first, last = F.min("date_unix"), F.max("date_unix")
+    on_the_hour = known.join(hours.groupBy(*PLACE).agg(first.alias("first_hour"), last.alias("last_hour")), PLACE)
+    inside = F.col("date_unix").between(F.col("first_hour") + 3 * HOUR_SECONDS, F.col("last_hour") - HOUR_SECONDS)
+    in_step = (F.col("date_unix") - F.col("first_hour")) % HOUR_SECONDS == 0
+    return on_the_hour.groupBy(*PLACE, "first_hour", "last_hour").agg(
+        F.sum("n").alias("n_rows"), F.count("*").alias("n_hours"), F.count_if(in_step).alias("in_step"),
+        F.sum("revised").alias("revised_hours"), F.count_if(inside & F.col("short")).alias("lost_to_gaps")).select(
+        *PLACE, "first_hour", "last_hour", "n_rows", "n_hours",
+        F.expr(f"(last_hour - first_hour) div {HOUR_SECONDS} + 1 - in_step").alias("missing_hours"),
+        (F.col("n_rows") - F.col("n_hours")).alias("repeated_rows"), "revised_hours", "lost_to_gaps")

@@ -39,6 +39,11 @@ def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.persistence_by_place(training_frame(spark, data_dir))
 
 
+def history_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid point, the missing, repeated and revised hours of the history, and the training rows that gaps cost."""
+    return ts.gap_report(tables.read_table(spark, data_dir, "reanalysis_hourly"))
+
+
 def regression_metrics(spark: SparkSession, data_dir: str, prediction: str = "t2m") -> DataFrame:
     """RMSE and R squared of a prediction column (default: the same-as-now forecast) over the training rows."""
     return metrics.regression_metrics(training_frame(spark, data_dir), prediction=prediction)
@@ -216,6 +221,24 @@ def batch_score_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the same results, over the tables registered as views; tests compare them.
+HISTORY_GAP_REPORT_SQL = """
+WITH h AS (SELECT latitude, longitude, date_unix, count(*) AS n,
+                  count(DISTINCT (u10, v10, t2m, msl, sp, ssrd, tcc)::VARCHAR) > 1 AS revised
+           FROM reanalysis_hourly GROUP BY ALL),
+p AS (SELECT latitude, longitude, min(date_unix) AS first_hour, max(date_unix) AS last_hour, sum(n)::BIGINT AS n_rows,
+             count(*) AS n_hours, count_if(revised)::BIGINT AS revised_hours FROM h GROUP BY ALL),
+missing AS (SELECT latitude, longitude, count(*) AS missing_hours
+            FROM (SELECT latitude, longitude, unnest(range(first_hour, last_hour + 1, 3600)) AS date_unix FROM p)
+            ANTI JOIN h USING (latitude, longitude, date_unix) GROUP BY ALL),
+lost AS (SELECT h.latitude, h.longitude, count(DISTINCT h.date_unix) AS lost_to_gaps
+         FROM h JOIN p USING (latitude, longitude), unnest([-10800, -7200, -3600, 3600]) AS s(shift)
+         WHERE h.date_unix BETWEEN first_hour + 10800 AND last_hour - 3600 AND NOT EXISTS (
+           SELECT 1 FROM h o WHERE o.latitude = h.latitude AND o.longitude = h.longitude AND o.date_unix = h.date_unix + shift)
+         GROUP BY ALL)
+SELECT latitude, longitude, first_hour, last_hour, n_rows, n_hours, coalesce(missing_hours, 0) AS missing_hours,
+       n_rows - n_hours AS repeated_rows, revised_hours, coalesce(lost_to_gaps, 0) AS lost_to_gaps
+FROM p LEFT JOIN missing USING (latitude, longitude) LEFT JOIN lost USING (latitude, longitude)"""
+
 _PREF_SQL = """CASE WHEN t2m IS NULL OR isnan(t2m) THEN -1e300
        ELSE t2m + CASE WHEN u10 IS NOT NULL AND v10 IS NOT NULL AND msl IS NOT NULL AND sp IS NOT NULL
                         AND ssrd IS NOT NULL AND tcc IS NOT NULL AND NOT (isnan(u10) OR isnan(v10) OR isnan(t2m)

@@ -34,6 +34,7 @@ def build_history_from(spark: SparkSession, messages: DataFrame, out_dir: str, s
     history_store.write_history(history, table)
     grids.decode_report(messages).where(F.col("failed_at").isNotNull()).write.mode("errorifexists").parquet(
         os.path.join(out_dir, "decode_failures"))
+    grids.undated_messages(messages).write.mode("errorifexists").parquet(os.path.join(out_dir, "undated_messages"))
     return history_store.read_history(spark, table).select(*HISTORY_OUTPUT)
 
 
