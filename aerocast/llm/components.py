@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerocast.session import run_folder
 
 
+def columns(table: DataFrame) -> list[Column]:
+    """All columns of a table, whatever their names hold."""
+    return [F.col("`" + c.replace("`", "``") + "`") for c in table.columns]
+
+
 def _through(table: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back: a short lineage, and nothing lost with an executor."""
     folder = run_folder(table.sparkSession, name)

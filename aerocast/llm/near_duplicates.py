@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocast.llm.components import _through, connected
+from aerocast.llm.components import _through, columns, connected
 from aerocast.llm.shingles import mix, shingle_sets
 from aerocast.sources.tables import read_table
 
@@ -249,4 +249,4 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Documents without a doc_id are all kept, and no other document goes because of them.
     """
     kept = near_duplicates(docs.where("doc_id is not null")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
+    return docs.join(kept, "doc_id", "left_semi").select(*columns(docs)).union(docs.where("doc_id is null"))

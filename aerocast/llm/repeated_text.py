@@ -11,7 +11,8 @@ places the parse. That answers the question for most strings at once:
   into one order over the whole dictionary by their first 100 bytes, and a string that has an equal before it repeats.
 
 Suffixes are only compared for equality, by 64-bit hashes, so the order among different ones is that of the hashes. Null
-texts count as empty. Rows that repeat a doc_id are one document: they don't make each other's text repeat.
+texts count as empty. Equal rows are one document: they don't make each other's text repeat. Rows with the same doc_id and
+different texts are documents of their own, one after the other. Rows without a doc_id stand before all others and stay whole.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from aerocast.llm.buffers import buffers
+from aerocast.llm.components import _through, columns
 from aerocast.llm.phrases import LENGTH, Rolling, parse
 from aerocast.sources.tables import read_table
 
@@ -47,9 +49,15 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [decoder.decompress(t) if t else b"" for t in batch.column("text").to_pylist()]
 
 
-def _place(start, trigger, strings):
-    """Where strings of a document start, how far behind the trigger stands, and how many there are, in one number."""
-    return start << 14 | trigger << 7 | strings
+_VERSION = 46                 # the bit where a place's version starts
+
+
+def _place(start, trigger, strings, version=0):
+    """Where strings of a document start, how far behind the trigger stands, and how many there are, in one number.
+
+    ``version`` tells apart texts that share a doc_id; it is 0 for all others.
+    """
+    return version << _VERSION | start << 14 | trigger << 7 | strings
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -65,20 +73,22 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each phrase with its place."""
     for batch in _slices(batches):
-        ids = batch.column("doc_id")
+        ids, versions = batch.column("doc_id"), batch.column("version").to_numpy().astype(np.int64)
         for part in buffers(_texts(batch), BUFFER_BYTES, LENGTH - 1):
             trigger, phrase, piece, start, offset, strings = parse(part)
+            text = part.owners[piece]
             yield pa.RecordBatch.from_arrays(
-                [_signed(trigger), _signed(phrase), ids.take(pa.array(part.owners[piece])),
-                 pa.array(_place(start + part.offsets[piece], offset, strings))], ["trigger", "phrase", "doc_id", "place"])
+                [_signed(trigger), _signed(phrase), ids.take(pa.array(text)),
+                 pa.array(_place(start + part.offsets[piece], offset, strings, versions[text]))], ["trigger", "phrase", "doc_id", "place"])
 
 
 def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The strings of new phrases that share a trigger, some neighbours at a time: a hash of what all of them hold, counted
     from the trigger, and the bytes that they cover."""
     for batch in _slices(batches):
-        cores, ids, starts, held = [], [], [], []
-        for doc_id, text, places in zip(batch.column("doc_id").to_pylist(), _texts(batch), batch.column("shared").to_pylist()):
+        cores, ids, starts, held, versions = [], [], [], [], []
+        for doc_id, version, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version")), _texts(batch),
+                                                 batch.column("shared").to_pylist()):
             for place in places or ():
                 start, trigger, strings = place >> 14, place >> 7 & 127, place & 127
                 for before in range(0, trigger + 1, NEIGHBOURS):  # bytes that a string holds before the trigger
@@ -88,11 +98,12 @@ def _borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         core = start + trigger - before
                         cores.append(xxhash.xxh64_intdigest(text[core:core + LENGTH - NEIGHBOURS + 1], before))
                         ids.append(doc_id)
+                        versions.append(version)
                         starts.append(start + first)
                         held.append(text[start + first:start + end + LENGTH - 1])
         yield pa.RecordBatch.from_arrays(
-            [_signed(np.array(cores, np.uint64)), pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(held, pa.binary())],
-            ["core", "doc_id", "start", "held"])
+            [_signed(np.array(cores, np.uint64)), pa.array(ids, pa.int64()), pa.array(versions, pa.int32()), pa.array(starts, pa.int64()),
+             pa.array(held, pa.binary())], ["core", "doc_id", "version", "start", "held"])
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +119,8 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Rolling(np.frombuffer(b"".join(held), np.uint8)).every(LENGTH)[at]
         row = pa.array(np.repeat(np.arange(len(held)), strings))
         starts = np.repeat(batch.column("start").to_numpy(zero_copy_only=False), strings) + inner
-        yield pa.RecordBatch.from_arrays([_signed(hashes), batch.column("doc_id").take(row), pa.array(_place(starts, 0, 1))],
+        versions = np.repeat(batch.column("version").to_numpy().astype(np.int64), strings)
+        yield pa.RecordBatch.from_arrays([_signed(hashes), batch.column("doc_id").take(row), pa.array(_place(starts, 0, 1, versions))],
                                          ["suffix", "doc_id", "place"])
 
 
@@ -123,30 +135,47 @@ def covered(length: int, places: list[int]) -> tuple[np.ndarray, int]:
     return inside, int(np.count_nonzero(np.diff(np.r_[False, inside].astype(np.int8)) == 1))
 
 
+def _with_versions(documents: DataFrame) -> DataFrame:
+    """Number texts that share a doc_id with others, by hash; all other documents are version 0."""
+    text = F.xxhash64("text")
+    shared = _through(documents.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min(text).alias("least"), F.max(text).alias("most")).where("least <> most").select(
+        "doc_id", F.lit(True).alias(_SHARES_ID)), "shared-ids")
+    version = F.when(F.col(_SHARES_ID), 1 + F.pmod(text, F.lit((1 << 17) - 2))).otherwise(0)
+    return documents.join(shared, "doc_id", "left").select(*columns(documents), version.cast("int").alias(_VERSION_NAME))
+
+
+#: Names that no column of a corpus is expected to have.
+_SHARES_ID, _VERSION_NAME, _REPEATED, _AGAIN = "_shares_its_id", "_version_of_text", "_repeated_places", "_places_again"
+
+
 def with_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` (doc_id, text, and any others) with the places of strings that stood before: repeated, again.
+    """``documents`` (doc_id, text, and any others) with two lists of the places of strings that stood before.
 
     The text comes back compressed.
     """
-    keyed = documents.withColumn("text", _compressed(F.col("text").cast("string"))).repartition("doc_id")  # one exchange of the texts serves all that follows
-    texts = keyed.select("doc_id", "text")
+    keyed = _with_versions(documents).withColumn("text", _compressed(F.col("text").cast("string"))).repartition("doc_id")  # one exchange of the texts serves all that follows
+    texts = keyed.select("doc_id", F.col(_VERSION_NAME).alias("version"), "text")
     marked = texts.mapInArrow(_phrases, "trigger long, phrase long, doc_id long, place long").selectExpr(
         "doc_id", "place", "rank() over (partition by trigger, phrase order by doc_id, place) > 1 as repeated",
         "min(phrase) over (partition by trigger) <> max(phrase) over (partition by trigger) as shared")
     of_document = marked.where("repeated or shared").groupBy("doc_id").agg(
         F.expr("collect_list(place) filter (where repeated)").alias("repeated"),
         F.expr("collect_list(place) filter (where not repeated)").alias("shared"))
-    borders = texts.join(of_document.select("doc_id", "shared"), "doc_id", "left").mapInArrow(
-        _borders, "core long, doc_id long, start long, held binary")
+    own = "transform(filter({0}, p -> shiftright(p, {1}) = {2}), p -> p & {3}L)"
+    borders = texts.join(of_document.select("doc_id", "shared"), "doc_id", "left").withColumn(
+        "shared", F.expr(own.format("shared", _VERSION, "version", (1 << _VERSION) - 1))).mapInArrow(
+        _borders, "core long, doc_id long, version int, start long, held binary")
     suffixes = borders.selectExpr("*", "count(*) over (partition by core) as n").where("n > 1").select(
-        "doc_id", "start", "held").mapInArrow(_suffixes, "suffix long, doc_id long, place long")
+        "doc_id", "version", "start", "held").mapInArrow(_suffixes, "suffix long, doc_id long, place long")
     again = suffixes.selectExpr("doc_id", "place", "rank() over (partition by suffix order by doc_id, place) > 1 as again").where(
-        "again").groupBy("doc_id").agg(F.collect_list("place").alias("again"))
-    return keyed.join(of_document.select("doc_id", "repeated"), "doc_id", "left").join(again, "doc_id", "left")
+        "again").groupBy("doc_id").agg(F.collect_list("place").alias(_AGAIN))
+    found = keyed.join(of_document.select("doc_id", F.col("repeated").alias(_REPEATED)), "doc_id", "left").join(again, "doc_id", "left")
+    return found.withColumns({c: F.expr(own.format(c, _VERSION, _VERSION_NAME, (1 << _VERSION) - 1)) for c in (_REPEATED, _AGAIN)})
 
 
 def _places(batch: pa.RecordBatch) -> list[list[int]]:
-    return [(a or []) + (b or []) for a, b in zip(batch.column("repeated").to_pylist(), batch.column("again").to_pylist())]
+    return [(a or []) + (b or []) for a, b in zip(batch.column(_REPEATED).to_pylist(), batch.column(_AGAIN).to_pylist())]
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +208,7 @@ def drop_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    kept = with_repeats(docs).withColumn("text", rest("text", "repeated", "again"))
+    kept = with_repeats(docs).withColumn("text", rest("text", _REPEATED, _AGAIN))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+    return kept.select(*columns(docs))

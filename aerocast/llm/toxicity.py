@@ -194,5 +194,4 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that are not predicted toxic, as they came."""
     score = fit(docs, read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).where(~is_held_out())).scorer()
-    columns = docs.columns
-    return docs.withColumn("__score", score("text")).where(F.col("__score") < TOXIC_FROM).select(*columns)
+    return docs.withColumn("__score", score("text")).where(F.col("__score") < TOXIC_FROM).drop("__score")

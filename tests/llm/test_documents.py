@@ -95,6 +95,41 @@ def test_cleaning_keeps_columns_and_other_rows(spark, corpus):
         assert stage(spark, docs.limit(0), "").count() == 0
 
 
+def test_repeated_text_with_repeated_ids(spark, corpus):
+    """Texts that share a doc_id stay apart: each loses only what stood before it. Clashing and odd column names do no harm."""
+    rng = random.Random(12)
+    shared, own = prose(rng, 40), [prose(rng, 60) for _ in range(3)]
+    rows = [(1, own[0]), (5, own[1] + " " + shared), (5, "short"), (5, "short"), (7, shared + " " + own[2]), (7, own[2]), (None, own[0]), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as repeated", "2 as again", "3 as `a.b`", "4 as version")
+    out = repeated_text.drop_repeated_text(spark, docs, "")
+    assert out.columns == docs.columns
+    got = sorted(((r["doc_id"], r["text"]) for r in out.collect()), key=str)
+    assert [g for g in got if g[0] != 7] == sorted([(1, ""), *(r for r in rows if r[0] not in (1, 7))], key=str)
+    left = sorted((t for i, t in got if i == 7), key=len)  # which of the two comes first is open
+    assert len(left[0]) < 10 and own[2] in left[1] and len(left[1]) < len(own[2]) + 10
+
+
+def test_leaking_documents_go_whatever_their_id(spark, tmp_path):
+    rng = random.Random(13)
+    item = prose(rng, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, "before " + item), (2, item), (2, prose(rng, 30)), (None, prose(rng, 30)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as `a.b`")
+    kept = decontamination.drop_leaks(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(rows[2:], key=str)
+
+
+def test_common_words_around_an_answer_are_no_leak(spark):
+    rng = random.Random(14)
+    common = lambda n: " ".join(rng.choice(["is", "the", "of", "what", "he", "many"]) for _ in range(n))
+    docs = [(i, common(40) + " " + prose(rng, 10)) for i in range(80)]
+    docs += [(100, "He said Paris is the seat of many old museums and he likes it a lot."), (101, "Then: what is the capital of France? Paris!")]
+    items = spark.createDataFrame([(1, "What is the capital of France?", "Paris")], "item_id long, text string, answer string")
+    got = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert [r["doc_id"] for r in got] == [101]
+
+
 def test_documents_without_an_id_are_kept(spark, corpus):
     rng = random.Random(6)
     rows = [*corpus, (None, prose(rng, 50), "unique"), (None, corpus[0][1], "copy"), (None, None, "empty")]
