@@ -2,7 +2,8 @@
 
 A site's template shows in the same piece of markup standing on many of its pages. Every container element of a page is
 hashed with all it holds; Spark counts on how many different pages of a host each hash stands, and what recurs on
-several of them is cut out of every page of that host, however many pages the host has. Menus, notices and the like that differ from page to page are known by
+several of them is cut out of every page of that host, however many pages the host has. Within the main part it must stand on
+a tenth of them, since a few articles may share a list or a table. Menus, notices and the like that differ from page to page are known by
 their element or by the words in their class, id or role. If a page marks its article or main part, the text is taken
 from there. Paragraphs and headings are never cut for recurring alone: an article may repeat a sentence.
 
@@ -25,6 +26,7 @@ from aerocast.llm.markup import Page, read
 from aerocast.sources.tables import read_table
 
 LEAST_PAGES = 5        # different pages that a piece of template stands on, at least
+LEAST_SHARE = 0.1      # and the share of its site's pages, where it stands within the main part
 
 _CONTAINERS = frozenset("div section ul ol dl table aside nav header footer form figure details menu fieldset center".split())
 _MAIN = frozenset(("main", "article"))
@@ -35,6 +37,9 @@ _NAMES = frozenset(
     "contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notification "
     "overlay pager pagination popup promo promotion recommended related replies reply respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split())
+#: Words that go with those: a class of the main part's own elements names another part only if it has no other words.
+_LAYOUT = frozenset("area bar block body box btn button buttons container content section form group icon icons inner item items link "
+                    "links list module outer panel post posts row section top bottom left right widget wrap wrapper".split())
 _OF_READERS = frozenset("comment comments replies reply respond disqus".split())
 #: Names of parts that may hold articles other than the page's own.
 _OF_OTHERS = _OF_READERS | {"related", "recommended"}
@@ -52,6 +57,16 @@ def _names(attributes: str) -> set[str]:
     return {w for groups in _NAMED.findall(attributes) for w in _WORD.findall(" ".join(groups).lower())}
 
 
+def _named_other(attributes: str) -> bool:
+    """Whether one of an element's names says that it is another part, and nothing else: ``share-box``, but not ``share-price``."""
+    for groups in _NAMED.findall(attributes):
+        for name in " ".join(groups).lower().split():
+            words = set(_WORD.findall(name))
+            if words & _NAMES and words <= _NAMES | _LAYOUT:
+                return True
+    return False
+
+
 def _is_other_part(tag: str, attributes: str, in_main: bool, wraps: bool) -> bool:
     """Whether an element is known as something else than text; one that ``wraps`` the main part is not by name, nor as a form."""
     if tag in _ALWAYS and not (wraps and tag == "form") or tag == "header" and not in_main:
@@ -65,7 +80,7 @@ def _is_other_part(tag: str, attributes: str, in_main: bool, wraps: bool) -> boo
     names = _names(attributes)
     if tag == "article":
         return bool(names & _OF_READERS)
-    return bool(names & _NAMES) or "header" in names and not in_main
+    return _named_other(attributes) if in_main else bool(names & _NAMES) or "header" in names
 
 
 def _key(html: str, page: Page, i: int) -> int:
@@ -91,6 +106,13 @@ def _wrappers(page: Page) -> set[int]:
     return found
 
 
+def _in_main(page: Page) -> list[bool]:
+    inside = [False]
+    for e in page.elements[1:]:
+        inside.append(inside[e.parent] or e.tag in _MAIN)
+    return inside
+
+
 def _candidates(page: Page) -> list[int]:
     """Containers that hold neither the page's main part nor its heading."""
     spared = set()
@@ -133,21 +155,28 @@ def site_templates(pages: DataFrame) -> DataFrame:
     ``pages`` has host, html and source, a hash of html. Pages with the same title count once, so copies of a page are no
     template. Pages without any template have no row.
     """
-    @F.pandas_udf("page long, parts array<long>")
+    @F.pandas_udf("page long, parts array<long>, inner array<long>")
     def parts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for htmls in batches:
             rows = []
             for html in htmls:
                 page = read(html)
+                inside, keys = _in_main(page), {False: set(), True: set()}
+                for i in _candidates(page):
+                    keys[inside[i]].add(_key(html, page, i))
                 rows.append((xxhash.xxh64_intdigest((page.title or html).encode("utf-8", "replace")) - (1 << 63),
-                             list({_key(html, page, i) for i in _candidates(page)})))
-            yield pd.DataFrame(rows, columns=["page", "parts"])
+                             list(keys[False]), list(keys[True] - keys[False])))
+            yield pd.DataFrame(rows, columns=["page", "parts", "inner"])
 
     known = _through(pages.where("host is not null and html is not null").select("host", "source", parts("html").alias("p")).select(
         "host", "source", "p.*"), "page-parts")
-    seen = known.select("host", "source", "page", F.explode("parts").alias("part"))
-    shared = _through(seen.select("host", "part", "page").distinct().groupBy("host", "part").count().where(
-        F.col("count") >= LEAST_PAGES).select("host", "part"), "shared-parts")
+    seen = known.select("host", "source", "page", F.explode("parts").alias("part"), F.lit(False).alias("inner")).union(
+        known.select("host", "source", "page", F.explode("inner"), F.lit(True)))
+    pages_of = known.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    times = seen.groupBy("host", "part", "page").agg(F.min("inner").alias("inner")).groupBy("host", "part").agg(
+        F.count("*").alias("times"), F.min("inner").alias("inner")).where(F.col("times") >= LEAST_PAGES)
+    shared = _through(times.join(pages_of, "host").where(~F.col("inner") | (F.col("times") >= LEAST_SHARE * F.col("pages"))).select(
+        "host", "part"), "shared-parts")
     return seen.join(shared, ["host", "part"]).groupBy("host", "source").agg(F.collect_set("part").alias("template"))
 
 

@@ -121,6 +121,15 @@ def test_template_of_a_small_section_is_cut(spark):
     assert {r["page_id"]: r["text"] for r in got} == {i: f"Head {i}" for i in range(48)} | {99: "Own part\nHead 99"}
 
 
+def test_lists_shared_by_a_few_articles_are_kept(spark):
+    """Five of 100 articles share a list of ingredients. A notice within the main part of all of them goes."""
+    page = lambda i: (i, f"http://food.example/{i}", f"""<title>T{i}</title><main><h1>Dish {i}</h1><div class="share-price"><p>Costs {i}</p></div>
+        {"<ul><li>flour<li>salt</ul>" if i < 5 else ""}<div class=x7>Rate us</div><div class="share-box">Send</div></main>""")
+    got = main_text.extract(spark.createDataFrame([page(i) for i in range(100)], "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {
+        i: f"Dish {i}\nCosts {i}" + ("\nflour\nsalt" if i < 5 else "") for i in range(100)}
+
+
 def test_marked_article_without_other_parts():
     html = ("<header>Site</header><article><h1>A</h1><p>One</p><aside>Also</aside><div class='ad top'>Buy</div><p>Two"
             "<section id=comments><p>Nice!</p></section></article><p>Outside</p><footer>F</footer>")
