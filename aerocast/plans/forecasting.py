@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerocast.model import temperature as mp
 from aerocast.operators import metrics, timeseries as ts
+from aerocast.operators.serving import latest_by_key
 from aerocast.session import run_folder
 from aerocast.sources import tables
 
@@ -180,29 +181,26 @@ def scoring_frame(history: DataFrame) -> DataFrame:
     return lagged.where(mp.features_complete(lagged)).withColumnRenamed(ts.LABEL, "label")
 
 
-def score_history(model: PipelineModel, history: DataFrame) -> DataFrame:
-    scored = mp.predict(model, scoring_frame(history))
-    return scored.select(*mp.KEY, "t2m", ts.LABEL, "label")
+def score_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Forecasts for rows of a ``scoring_frame``."""
+    return mp.predict(model, rows).select(*mp.KEY, "t2m", ts.LABEL, "label")
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the next hour for every scorable history hour, including each place's newest."""
-    return score_history(trained_model(spark, data_dir), tables.history(spark, data_dir))
+    return score_rows(trained_model(spark, data_dir), scoring_frame(tables.history(spark, data_dir)))
 
 
 def scored_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most recent scored rows (a top-k; ties by latitude then longitude)."""
-    scored = batch_score(spark, data_dir)
-    return scored.orderBy(F.col("date_unix").desc(), "latitude", "longitude").limit(n)
+    newest = scoring_frame(tables.history(spark, data_dir)).orderBy(F.col("date_unix").desc(), "latitude", "longitude").limit(n)
+    return score_rows(trained_model(spark, data_dir), newest)
 
 
 def latest_point_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each grid point, the forecast from its newest scorable hour, valid one hour later."""
-    scored = batch_score(spark, data_dir)
-    newest = scored.groupBy(*ts.PLACE).agg(
-        F.max("date_unix").alias("date_unix"), F.max_by("t2m", "date_unix").alias("t2m"),
-        F.max_by(F.col(f"`{ts.LABEL}`"), F.col("date_unix")).alias(ts.LABEL))
-    return newest.select(
+    newest = latest_by_key(scoring_frame(tables.history(spark, data_dir)), ts.PLACE, "date_unix")
+    return score_rows(trained_model(spark, data_dir), newest).select(
         *ts.PLACE, "date_unix", F.timestamp_seconds(F.col("date_unix") + F.lit(3600)).alias("valid_time"),
         "t2m", F.col(f"`{ts.LABEL}`"))
 

@@ -8,12 +8,12 @@ as nulls), so all files share one schema and reads need no schema merging.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.operators.grids import HISTORY_VARIABLES
 from aerocast.session import ensure_checkpoint_dir
+from aerocast.sources import files
 
 KEY = ["date_unix", "latitude", "longitude"]
 MONTH = "month"
@@ -40,11 +40,9 @@ def write_history(df: DataFrame, path: str, mode: str = "errorifexists") -> None
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).drop(MONTH)
-    except AnalysisException:
-        return None
+def read_history(spark: SparkSession, path: str) -> DataFrame | None:
+    """The history at ``path``; None if nothing has been written there."""
+    return spark.read.parquet(path).drop(MONTH) if files.subfolders(spark, path) else None
 
 
 def merge_history(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
@@ -56,10 +54,10 @@ def merge_history(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
     """
     ensure_checkpoint_dir(spark)
     new = with_all_columns(new_rows).withColumn(MONTH, month_column()).checkpoint()
-    months = new.select(MONTH).distinct()
+    months = [r[MONTH] for r in new.select(MONTH).distinct().collect()]
     stored = spark.read.parquet(path)
     columns = list(dict.fromkeys([*stored.columns, *new.columns]))
-    affected = stored.join(months, MONTH, "left_semi")
+    affected = stored.where(F.col(MONTH).isin(months))
     kept = affected.join(new.select(*KEY).distinct(), KEY, "left_anti")
     merged = kept.unionByName(new, allowMissingColumns=True).select(*columns).checkpoint()
     (merged.repartitionByRange(MONTH, *KEY).sortWithinPartitions(*KEY).write.mode("overwrite")

@@ -7,12 +7,12 @@ table unchanged and a replayed micro-batch adds no rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.operators.serving import latest_by_key
 from aerocast.session import ensure_checkpoint_dir
+from aerocast.sources import files
 
 DATE = "date"
 
@@ -22,10 +22,8 @@ def date_column() -> F.Column:
 
 
 def read_serving(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The table at ``path``; None if nothing has been written there."""
+    return spark.read.parquet(path) if files.subfolders(spark, path) else None
 
 
 def upsert_serving(rows: DataFrame, path: str, key: list[str], order: str = "offset") -> None:
@@ -40,8 +38,9 @@ def upsert_serving(rows: DataFrame, path: str, key: list[str], order: str = "off
     ensure_checkpoint_dir(spark)
     new = new.checkpoint()
     columns = new.columns
-    dates = new.select(DATE).distinct()
-    touched = existing.join(dates, DATE, "left_semi").select(*columns)
+    # As literals the dates prune the scan. There are at most as many as the calendar has.
+    dates = [r[DATE] for r in new.select(DATE).distinct().collect()]
+    touched = existing.where(F.col(DATE).isin(dates)).select(*columns)
     merged = latest_by_key(touched.unionByName(new), [*key, DATE], order).select(*columns).checkpoint()
     (merged.repartitionByRange(DATE, *key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE).parquet(path))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -35,6 +36,8 @@ def _flatten(pdf: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_datetime64_any_dtype(col):
             ts = col.dt.tz_localize(None) if getattr(col.dt, "tz", None) is not None else col
             out[c] = [None if pd.isna(v) else int(v.value // 1000) for v in ts]
+        elif type(sample) is datetime.date:  # DuckDB gives dates as timestamps
+            out[c] = [None if v is None else (v - datetime.date(1970, 1, 1)).days * 86_400_000_000 for v in col]
         else:
             out[c] = [None if (v is None or (not isinstance(v, (list, np.ndarray, str)) and pd.isna(v))) else
                       (list(v) if isinstance(v, np.ndarray) else v) for v in col]

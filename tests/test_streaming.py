@@ -45,7 +45,9 @@ def test_ingest_stream_survives_restart(spark, data_root, tmp_path):
     ingest.ingest_until_caught_up(spark, landing, stations, out, max_files_per_trigger=1)
     again = payloads.where(F.col("payload_id").between(mid - 50, mid))
     _land(payloads.where(F.col("payload_id") > mid).unionByName(again), landing, "payload_id", [(mid + hi) // 2])
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     streamed = ingest.ingest_until_caught_up(spark, landing, stations, out, max_files_per_trigger=1)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
     batch = obs.observations(payloads, stations)
     cols = ["payload_id", "station_id", "city", "2t", "msl", "ssrd", "date_unix"]
     assert streamed.count() == streamed.select("payload_id").distinct().count()
