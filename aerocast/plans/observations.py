@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerocast.operators import observations as obs
 from aerocast.session import ensure_checkpoint_dir, run_folder
 from aerocast.sources import tables
-from aerocast.sources.payloads import typed_body_columns
+from aerocast.sources.payloads import append_new, typed_body_columns
 
 
 def payload_validate(spark: SparkSession, data_dir: str, rejects_dir: str | None = None) -> DataFrame:
@@ -77,16 +77,17 @@ def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None
     """Valid payloads as observations named by station, published to a table; invalid ones quarantined.
 
     The payloads are read and parsed once; the rejects (with body and reason) and the observations
-    are both written from that result. Returns the published observations.
+    are both written from that result. A run with the ``out_dir`` of an earlier one, finished or stopped,
+    adds what is missing there. Returns the published observations.
     """
     out_dir = out_dir or run_folder(spark, "ingest_observations")
     flat = obs.screened(tables.payloads(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        obs.rejects_of(flat).write.mode("errorifexists").parquet(os.path.join(out_dir, "rejects"))
+        append_new(obs.rejects_of(flat), os.path.join(out_dir, "rejects"))
         checked = obs.validated_of(flat.drop("_body"))
         valid = checked.where(F.col("status") == "ok").drop("status", "field")
         observed = obs.labelled_observations(valid, tables.stations(spark, data_dir))
-        observed.write.mode("errorifexists").parquet(os.path.join(out_dir, "observations"))
+        append_new(observed, os.path.join(out_dir, "observations"))
     finally:
         flat.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "observations"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerocast.sources import files
 from aerocast.sources.topics import STRICT_JSON, is_complete_object, with_parsed
 
 # Response groups and fields the jobs read; every leaf is parsed as DOUBLE so that a field holding
@@ -55,3 +56,15 @@ def typed_body_columns(parsed: str = "p") -> dict[str, Column]:
     """The parsed groups in the API's types: numbers as DOUBLE, dt BIGINT, timezone INT."""
     groups = {g: F.col(f"{parsed}.{g}") for g in ["coord", "wind", "main", "clouds", "rain", "snow"]}
     return {**groups, "dt": F.col(f"{parsed}.dt").try_cast("bigint"), "timezone": F.col(f"{parsed}.timezone").try_cast("int")}
+
+
+def append_new(rows: DataFrame, path: str) -> None:
+    """Append the rows whose payload_id isn't in the table at ``path`` yet, so that a job can be run again or go on there.
+
+    Spark puts an append in place only when all its tasks are done: a job that stopped halfway has added nothing.
+    """
+    spark = rows.sparkSession
+    if files.exists(spark, path):
+        stored = spark.read.schema("payload_id bigint").parquet(path).withColumnRenamed("payload_id", "_stored")
+        rows = rows.join(stored, F.col("payload_id").eqNullSafe(F.col("_stored")), "left_anti")
+    rows.write.mode("append").parquet(path)

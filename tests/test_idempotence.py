@@ -6,6 +6,8 @@ import os
 import pytest
 
 from aerocast.operators import grids, serving
+from aerocast.plans import observations
+from aerocast.plans import serving as serving_jobs
 from aerocast.sources import history_store, tables
 from aerocast.sources.serving import read_serving, upsert_serving
 
@@ -40,6 +42,27 @@ def test_serving_upsert_twice_equals_once(spark, data_root, tmp_path):
     assert len(once) == rows.count()
 
 
+def test_ingest_and_live_forecast_go_on_where_they_stopped(spark, data_root, tmp_path):
+    whole = os.path.join(data_root, "sf0.001")
+    some = str(tmp_path / "some")  # the tables as they were before half of the payloads came
+    for name in ("stations", "reanalysis_hourly"):
+        tables.read_table(spark, whole, name).write.parquet(tables.table_path(some, name))
+    tables.payloads(spark, whole).where("payload_id % 2 = 0").write.parquet(tables.table_path(some, "payloads"))
+    fresh, resumed = str(tmp_path / "fresh"), str(tmp_path / "resumed")
+    os.makedirs(os.path.join(resumed, "observations", "_temporary"))  # left by a run that stopped while writing
+    for data_dir in (some, whole, whole):
+        observations.ingest_observations(spark, data_dir, resumed)
+    expected = _rows(observations.ingest_observations(spark, whole, fresh))
+    assert _rows(spark.read.parquet(os.path.join(resumed, "observations"))) == expected
+    rejects = [_rows(spark.read.parquet(os.path.join(d, "rejects"))) for d in (resumed, fresh)]
+    assert rejects[0] == rejects[1] and rejects[0]
+
+    _, model_dir = serving_jobs.saved_model(spark, whole)
+    live = str(tmp_path / "live")
+    once = _rows(serving_jobs.live_forecast(spark, whole, model_dir, live))
+    assert _rows(serving_jobs.live_forecast(spark, whole, model_dir, live)) == once and once
+
+
 def test_upserts_read_only_what_they_touch(spark, tmp_path):
     """Files of untouched dates and months are broken here: reading them would fail."""
     def rows(*times):
