@@ -71,3 +71,15 @@ def test_lags_never_cross_places(spark, data_root):
     # every lag is the temperature of some row one hour earlier at the same place
     orphans = frame.join(earlier, ["latitude", "longitude", "date_unix", "2t_lag_1h"], "left_anti")
     assert frame.count() > 0 and orphans.count() == 0
+
+
+def test_newest_forecasts_are_those_of_the_whole_history(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    scored = forecasting.batch_score(spark, d).toPandas().sort_values(["date_unix", "latitude", "longitude"], ascending=[False, True, True])
+    cols = ["date_unix", "latitude", "longitude", "t2m"]
+    preview = forecasting.scored_preview(spark, d, 5).toPandas()
+    assert preview[cols].values.tolist() == scored.head(5)[cols].values.tolist()
+    assert preview["2t_future_1h"].tolist() == pytest.approx(scored.head(5)["2t_future_1h"].tolist(), abs=1e-6)
+    newest = scored.groupby(["latitude", "longitude"]).first()["2t_future_1h"].to_dict()
+    latest = forecasting.latest_point_forecast(spark, d).collect()
+    assert {(r["latitude"], r["longitude"]): r["2t_future_1h"] for r in latest} == pytest.approx(newest, abs=1e-6)
