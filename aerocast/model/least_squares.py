@@ -19,6 +19,7 @@ bit as before.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -87,16 +88,34 @@ def solve_factor(r: np.ndarray, rcond: float | None = None) -> tuple[float, np.n
     return float(intercept), slopes
 
 
-def period_factors(rows: DataFrame, tasks: int) -> dict[int, np.ndarray]:
-    """One R factor of [1, x, y] for each ``period`` (int) of ``rows`` (period, x, y), all from one pass."""
+def product_terms(n: int, degree: int) -> np.ndarray:
+    """Which of ``n`` values make up each product of up to ``degree`` of them, one column each, as ``PolynomialExpansion`` orders them.
+
+    Products of fewer values are filled up with number ``n``, which stands for a one.
+    """
+    products = sorted(c[::-1] for d in range(1, degree + 1) for c in itertools.combinations_with_replacement(range(n), d))
+    return np.array([c + (n,) * (degree - len(c)) for c in products]).T
+
+
+def period_factors(rows: DataFrame, tasks: int, products: np.ndarray | None = None) -> dict[int, np.ndarray]:
+    """One R factor of [1, x, y] for each ``period`` (int) of ``rows`` (period, x, y), all from one pass.
+
+    With ``products``, x stands for those of its values (see ``product_terms``). They are formed in the tasks, some rows at a time.
+    """
     def factor(batches):
         import numpy as np
         import pandas as pd
+
+        def terms(x):
+            return x if products is None else np.prod([np.column_stack([x, np.ones(len(x))])[:, i] for i in products], axis=0)
+
         held = {}
         for pdf in batches:
-            for period, part in pdf.groupby("period"):
-                a = np.column_stack([np.ones(len(part)), np.stack(part["x"].to_numpy()), part["y"].to_numpy(dtype=float)])
-                held[period] = np.linalg.qr(np.vstack([held[period], a]) if period in held else a, mode="r")
+            for period, whole in pdf.groupby("period"):
+                for at in range(0, len(whole), 4096):
+                    part = whole.iloc[at:at + 4096]
+                    a = np.column_stack([np.ones(len(part)), terms(np.stack(part["x"].to_numpy())), part["y"].to_numpy(dtype=float)])
+                    held[period] = np.linalg.qr(np.vstack([held[period], a]) if period in held else a, mode="r")
         for period, r in held.items():
             yield pd.DataFrame({"period": [period], "r": [r.ravel()], "w": [r.shape[1]]})
 

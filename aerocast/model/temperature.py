@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerocast.model.least_squares import ExactLeastSquares
+from aerocast.model import validation
+from aerocast.model.least_squares import ExactLeastSquares, ExactLeastSquaresModel, period_factors, product_terms
 from aerocast.operators.timeseries import LABEL, PLACE
 
 # The 18 model inputs, in the order the feature vector holds them.
@@ -113,25 +115,33 @@ def fold_column(n_folds: int = 3) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in KEY], F.lit(7)), F.lit(n_folds)).cast("int")
 
 
-def tune(train: DataFrame, n_folds: int = 3, parallelism: int = 4):
-    """Cross-validate degree x reg_param x elastic_net_param; returns (best PipelineModel, report dict).
+def fold_factors(train: DataFrame, degree: int = 2, n_folds: int = 3) -> dict[int, np.ndarray]:
+    """Per fold, the triangular factor of its expanded rows and labels; one pass over ``train``."""
+    rows = train.select(fold_column(n_folds).alias("period"), F.array(*[F.col(f"`{c}`").cast("double") for c in FEATURES]).alias("x"),
+                        F.col(LABEL).cast("double").alias("y"))
+    return period_factors(rows, max(1, math.isqrt(train.sparkSession.sparkContext.defaultParallelism)), product_terms(len(FEATURES), degree))
+
+
+def linear_model(degree: int, intercept: float, slopes: np.ndarray) -> PipelineModel:
+    """The model with these coefficients of the expanded inputs."""
+    return PipelineModel([assembler(), expansion(degree), ExactLeastSquaresModel(
+        featuresCol="poly", predictionCol=PREDICTION, coefficients=slopes.tolist(), intercept=intercept)])
+
+
+def tune(train: DataFrame, n_folds: int = 3) -> tuple[PipelineModel, dict]:
+    """Cross-validate degree, penalty and its L1 share, and refit the best setting on all of ``train``.
 
-    Penalized fits are well posed, so Spark's ``LinearRegression`` solves them from its own
-    distributed normal equations. Ties keep the first setting in grid order (degree slowest).
+    Returns the model and its setting, with the mean validation RMSE as ``cv_rmse``. All settings of a degree are judged,
+    and the best refitted, from one pass over the rows. Ties keep the first setting in grid order (degree slowest).
     """
-    poly = expansion()
-    lr = LinearRegression(featuresCol="scaled", labelCol=LABEL, predictionCol=PREDICTION, maxIter=100, tol=1e-6)
-    pipe = Pipeline(stages=[assembler(), poly, scaler(), lr])
-    grid = (ParamGridBuilder().addGrid(poly.degree, DEGREES).addGrid(lr.regParam, REG_PARAMS)
-            .addGrid(lr.elasticNetParam, ELASTIC_NET_PARAMS).build())
-    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol=PREDICTION, metricName="rmse")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, numFolds=n_folds,
-                        foldCol="_fold", parallelism=parallelism, seed=0)
-    data = train.withColumn("_fold", fold_column(n_folds))
-    cv_model = cv.fit(data)
-    metrics = list(cv_model.avgMetrics)
-    best = min(range(len(metrics)), key=lambda i: (metrics[i], i))
-    chosen = grid[best]
-    report = {"degree": int(chosen[poly.degree]), "reg_param": float(chosen[lr.regParam]),
-              "elastic_net_param": float(chosen[lr.elasticNetParam]), "cv_rmse": float(metrics[best])}
-    return cv_model.bestModel, report
+    best = None
+    for degree in DEGREES:
+        folds = fold_factors(train, degree, n_folds)
+        training = validation.training_factors(folds)
+        for reg, l1 in itertools.product(REG_PARAMS, ELASTIC_NET_PARAMS):
+            error = validation.mean_rmse(folds, training, lambda r: validation.penalized(r, reg, l1))
+            if best is None or error < best[0]:
+                best = error, degree, reg, l1, folds
+    error, degree, reg, l1, folds = best
+    intercept, slopes = validation.penalized(np.linalg.qr(np.vstack([*folds.values()]), mode="r"), reg, l1)
+    return linear_model(degree, intercept, slopes), {"degree": degree, "reg_param": reg, "elastic_net_param": l1, "cv_rmse": error}

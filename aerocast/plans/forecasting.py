@@ -104,7 +104,8 @@ def holdout_report(model: PipelineModel, frame: DataFrame) -> dict:
             "persistence_rmse": (r["sse_same"] / n) ** 0.5 if n else None}
 
 
-def _test_report(model: PipelineModel, test: DataFrame) -> dict:
+def holdout_errors(model: PipelineModel, test: DataFrame) -> dict:
+    """n, RMSE and R squared of the model's forecasts for labelled rows, and the RMSE of forecasting no change."""
     scored = mp.predict(model, test.withColumnRenamed(ts.LABEL, "label"), out="forecast")
     model_m = metrics.regression_metrics(scored, prediction="forecast", label="label").first()
     same_m = metrics.regression_metrics(scored, prediction="t2m", label="label").first()
@@ -141,8 +142,8 @@ def train_model_tuned(spark: SparkSession, data_dir: str, model_dir: str | None
         best, rep = mp.tune(train)
         model_dir = model_dir or os.path.join(run_folder(spark, "tuned_model"), "model")
         best.write().overwrite().save(model_dir)
-        on_train = _test_report(best, train)
-        on_test = _test_report(best, test)
+        on_train = holdout_errors(best, train)
+        on_test = holdout_errors(best, test)
         train.unpersist()
         values = {**rep, "train_rmse": on_train["rmse"], "train_r2": on_train["r2"],
                   "test_rmse": on_test["rmse"], "test_r2": on_test["r2"]}

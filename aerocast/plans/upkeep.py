@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocast.model import temperature as mp
+from aerocast.model import validation
 from aerocast.model.least_squares import ExactLeastSquaresModel, _stack_factor, period_factors, solve_scaled
 from aerocast.model.store import load_model, save_version
+from aerocast.model.trees import add_trees
 from aerocast.operators import grids
 from aerocast.operators import timeseries as ts
+from aerocast.plans.forecasting import holdout_errors
 from aerocast.session import run_folder
 from aerocast.sources import history_store, tables
 
@@ -79,6 +82,42 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         frame.unpersist()
 
 
+def compare_models(frame: DataFrame, model_dir: str) -> DataFrame:
+    """Judge the polynomial model ('polynomial') and the one with trees ('other') on labelled rows, and save the better one.
+
+    Both are cross-validated over the same folds of the train rows, which alone decides; then both are fitted to all train rows
+    and scored on the test rows. Returns a row for each: cv_rmse, test_rmse, test_r2, persistence_rmse and saved.
+    """
+    spark = frame.sparkSession
+    train, test = mp.split(frame)
+    folds = mp.fold_factors(train)
+    cv = {"polynomial": [], "other": []}
+    for k, known in validation.training_factors(folds).items():
+        polynomial = mp.linear_model(2, *solve_scaled(known, mp.MODEL_RCOND))
+        inside, outside = train.where(mp.fold_column() != k), train.where(mp.fold_column() == k)
+        cv["polynomial"].append(validation.rmse(folds[k], *solve_scaled(known, mp.MODEL_RCOND)))
+        cv["other"].append(holdout_errors(add_trees(polynomial, inside), outside)["rmse"])
+    polynomial = mp.fit(train)
+    models = {"polynomial": polynomial, "other": add_trees(polynomial, train)}
+    errors = {name: sum(e) / len(e) for name, e in cv.items()}
+    better = min(errors, key=errors.get)
+    models[better].write().overwrite().save(model_dir)
+    rows = []
+    for name, model in models.items():
+        r = holdout_errors(model, test)
+        rows.append((name, errors[name], r["rmse"], r["r2"], r["persistence_rmse"], name == better))
+    return spark.createDataFrame(rows, "model string, cv_rmse double, test_rmse double, test_r2 double, persistence_rmse double, saved boolean")
+
+
+def train_stronger_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Whether trees on top of the polynomial forecast better than it alone; the better model is saved for scoring."""
+    frame = ts.training_frame(tables.history(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return compare_models(frame, model_dir or os.path.join(run_folder(spark, "stronger_model"), "model"))
+    finally:
+        frame.unpersist()
+
+
 def refresh_model(spark: SparkSession, messages: DataFrame, history: str, models: str) -> DataFrame:
     """Merge new grid ``messages`` into the stored ``history``, retrain on all of it, and make the result the newest of ``models``.
 
