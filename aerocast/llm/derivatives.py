@@ -72,7 +72,9 @@ def derive(source: dict) -> list[dict]:
     status, fields = http_fields(source["http_header"] or "")
     kind = next((v.split(";")[0].strip().lower() for k, v in fields if k.lower() == "content-type"), "text/html")
     whole = digest(body.encode("utf-8", "replace"))
-    own_id = lambda of: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{of} {source["record_id"]} {source["target_uri"]}')}>"
+    # Without a record id, only date and content tell the responses of one address apart.
+    origin = " ".join(str(v) for v in (source["record_id"], source["target_uri"], source["warc_date"], whole))
+    own_id = lambda of: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{of} {origin}')}>"
     records = []
     if kind in ("text/html", "application/xhtml+xml", "text/plain"):
         text = body if kind == "text/plain" else visible_text(body)

@@ -157,3 +157,11 @@ def test_archive_records_are_linked(spark, tmp_path):
     derivatives.save_records(records, str(tmp_path / "warc"))
     data = b"".join((tmp_path / "warc" / f).read_bytes() for f in sorted(os.listdir(tmp_path / "warc")) if f.startswith("part"))
     assert data.count(b"WARC/1.1\r\n") == len(got)
+
+
+def test_responses_without_an_id_get_different_records():
+    blank = dict.fromkeys(derivatives.RESPONSE_COLUMNS) | {"target_uri": "http://a.example/", "warc_date": "2024-01-01T00:00:00Z"}
+    sources = [blank | {"body": "<p>one"}, blank | {"body": "<p>two"}, blank | {"body": "<p>one", "warc_date": "2024-01-02T00:00:00Z"}]
+    ids = [r["record_id"] for source in sources for r in derivatives.derive(source)]
+    assert len(ids) == len(set(ids)) == 6
+    assert ids[:2] == [r["record_id"] for r in derivatives.derive(sources[0])]
