@@ -66,33 +66,37 @@ def hierarchy(values: np.ndarray, leaf: int) -> tuple[np.ndarray, Node]:
     Rows that share a column stay together.
     """
     order = np.arange(len(values))
+    return order, _branch(values, order, 0, len(values), leaf)
 
-    def build(lo: int, hi: int) -> Node:
-        rows = order[lo:hi]
-        parts: tuple[Node, ...] = ()
-        if hi - lo > leaf:
-            has = values[rows] > 0
-            times = has.sum(axis=0)
-            column = int(np.abs(2 * times - len(rows)).argmin())
-            middle = int(times[column])
-            if min(middle, len(rows) - middle) * 8 < len(rows):     # no column divides them evenly
-                middle = len(rows) // 2
-            else:
-                order[lo:hi] = rows[np.argsort(~has[:, column], kind="stable")]
-            del has
-            parts = build(lo, lo + middle), build(lo + middle, hi)
-            columns = np.union1d(parts[0].columns, parts[1].columns)
-            most = np.zeros(len(columns), np.int64)
-            for part in parts:
-                at = np.searchsorted(columns, part.columns)
-                most[at] = np.maximum(most[at], part.most)
-        else:
-            most = values[rows].max(axis=0)
-            columns = np.flatnonzero(most)
-            most = most[columns].astype(np.int64)
-        return Node(lo, hi, columns, most, parts)
 
-    return order, build(0, len(values))
+def _branch(values: np.ndarray, order: np.ndarray, lo: int, hi: int, leaf: int) -> Node:
+    """The node over ``order[lo:hi]``, which is sorted for it.
+
+    Not a function within ``hierarchy``: one that calls itself there would keep ``values`` in memory until a garbage collection.
+    """
+    rows = order[lo:hi]
+    parts: tuple[Node, ...] = ()
+    if hi - lo > leaf:
+        has = values[rows] > 0
+        times = has.sum(axis=0)
+        column = int(np.abs(2 * times - len(rows)).argmin())
+        middle = int(times[column])
+        if min(middle, len(rows) - middle) * 8 < len(rows):     # no column divides them evenly
+            middle = len(rows) // 2
+        else:
+            order[lo:hi] = rows[np.argsort(~has[:, column], kind="stable")]
+        del has
+        parts = _branch(values, order, lo, lo + middle, leaf), _branch(values, order, lo + middle, hi, leaf)
+        columns = np.union1d(parts[0].columns, parts[1].columns)
+        most = np.zeros(len(columns), np.int64)
+        for part in parts:
+            at = np.searchsorted(columns, part.columns)
+            most[at] = np.maximum(most[at], part.most)
+    else:
+        most = values[rows].max(axis=0)
+        columns = np.flatnonzero(most)
+        most = most[columns].astype(np.int64)
+    return Node(lo, hi, columns, most, parts)
 
 
 @dataclass
@@ -137,9 +141,11 @@ def search(queries: Queries, values: np.ndarray, ids: np.ndarray, best: Best) ->
             continue
         if not q.parts and not d.parts:
             rows = order[d.lo:d.hi]
-            scores = values[np.ix_(rows, q.columns)].astype(np.int64) @ queries.weights[q.lo:q.hi, q.columns].T
+            numbers = queries.numbers[q.lo:q.hi]
+            near = np.flatnonzero(queries.weights[q.lo:q.hi, d.columns] @ d.most >= best.floor[numbers])
+            scores = values[np.ix_(rows, q.columns)].astype(np.int64) @ queries.weights[np.ix_(q.lo + near, q.columns)].T
             scored += scores.size
-            for query, own in zip(queries.numbers[q.lo:q.hi], scores.T):
+            for query, own in zip(numbers[near], scores.T):
                 best.add(query, own, ids[rows])
             continue
         pairs = [(q, part) for part in d.parts] if d.parts and (d.hi - d.lo >= q.hi - q.lo or not q.parts) else [(part, d) for part in q.parts]

@@ -1,8 +1,10 @@
 """The dual-tree search against scoring every small invented document for every query."""
 
+import gc
 import math
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -64,6 +66,19 @@ def test_distant_documents_are_left_out():
         assert best.found[number][0].tolist() == sorted(column, reverse=True)[:3]
 
 
+def test_a_searched_batch_is_freed_at_once():
+    """A task goes through many batches: none may wait for a garbage collection."""
+    values = np.eye(100, dtype=np.int32)
+    held = weakref.ref(values)
+    gc.disable()
+    try:
+        ranked_search.hierarchy(values, 4)
+        del values
+        assert held() is None
+    finally:
+        gc.enable()
+
+
 def test_long_texts_are_read_whole():
     text = b"one Two " * 300_000 + b"x" * (1 << 21) + b" three"
     assert ranked_search.terms(text) == {b"one": 300_000, b"two": 300_000, b"x" * (1 << 21): 1, b"three": 1}
