@@ -4,6 +4,7 @@ import random
 import re
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
 from aerocast.llm import decontamination, language, near_duplicates, repeated_text, toxicity
@@ -172,6 +173,14 @@ def test_leaks_are_found_however_many_words_changed(spark, length):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(k, k) for k, _ in items}
 
 
+def test_terms_are_counted_in_all_documents(spark):
+    """Two words in 40,000 short documents: how rare each is follows from all of them."""
+    docs = spark.range(40_000).selectExpr("id as doc_id", "concat('common', if(id % 100 = 0, ' rare', ''), repeat(' ', int(id % 997))) as text")
+    rarity = decontamination.fit_space(docs)[2]
+    common, rare = (int(h) % decontamination.TERMS for h in decontamination.word_hashes([b"common rare"])[0])
+    assert rarity[common] == 1 and rarity[rare] == pytest.approx(1 + np.log(40_001 / 401))
+
+
 def test_longest_common_subsequence():
     assert decontamination.common_in_order([1, 2, 3, 2, 5], [2, 9, 3, 5, 2]) == 3
     assert decontamination.common_in_order([], [1]) == 0
