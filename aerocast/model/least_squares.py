@@ -33,6 +33,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MERGED = 8          # tasks whose factors one task merges
 R_SCHEMA = "r array<double>, k int, w int"
 
 
@@ -97,10 +98,11 @@ def product_terms(n: int, degree: int) -> np.ndarray:
     return np.array([c + (n,) * (degree - len(c)) for c in products]).T
 
 
-def period_factors(rows: DataFrame, tasks: int, products: np.ndarray | None = None) -> dict[int, np.ndarray]:
+def period_factors(rows: DataFrame, products: np.ndarray | None = None) -> dict[int, np.ndarray]:
     """One R factor of [1, x, y] for each ``period`` (int) of ``rows`` (period, x, y), all from one pass.
 
     With ``products``, x stands for those of its values (see ``product_terms``). They are formed in the tasks, some rows at a time.
+    There are as many tasks as can run at once, whatever the number of rows: a factor of many terms takes more room than its rows.
     """
     def factor(batches):
         import numpy as np
@@ -131,9 +133,13 @@ def period_factors(rows: DataFrame, tasks: int, products: np.ndarray | None = No
             yield pd.DataFrame({"period": [period], "r": [r.ravel()], "w": [r.shape[1]]})
 
     schema = "period int, r array<double>, w int"
-    factors = rows.mapInPandas(factor, schema).repartition(tasks).mapInPandas(merge, schema).collect()
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    factors = rows.coalesce(tasks).mapInPandas(factor, schema)
+    while tasks > MERGED // 2:
+        tasks = -(-tasks // MERGED)
+        factors = factors.repartition(tasks).mapInPandas(merge, schema)
     stacked: dict[int, list[np.ndarray]] = {}
-    for f in factors:
+    for f in factors.collect():
         stacked.setdefault(f["period"], []).append(np.asarray(f["r"]).reshape(-1, f["w"]))
     return {period: _stack_factor(blocks, blocks[0].shape[1]) for period, blocks in stacked.items()}
 

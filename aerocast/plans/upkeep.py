@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark import StorageLevel
@@ -50,8 +49,7 @@ def backtest(frame: DataFrame, parts: int = PARTS) -> DataFrame:
 
     past = expanded.where((F.col("period") <= parts) & (F.lit(span) > 0))
     n_train = dict(past.groupBy("period").count().collect())
-    tasks = max(1, math.isqrt(spark.sparkContext.defaultParallelism))
-    factors = period_factors(past.select("period", vector_to_array("poly").alias("x"), "y"), tasks)
+    factors = period_factors(past.select("period", vector_to_array("poly").alias("x"), "y"))
     forecast, before = F.lit(None).cast("double"), []
     for p in range(2, parts + 1):
         before += [factors[p]] if p in factors else []

@@ -104,3 +104,19 @@ def test_batch_score_and_latest_forecast(spark, data_root):
 def test_tuning_picks_the_best_setting(spark, data_root):
     r = fc.train_model_tuned(spark, os.path.join(data_root, "sf0.001")).first()
     assert r["degree"] in (2, 3) and r["cv_rmse"] > 0 and r["test_rmse"] is not None
+
+
+def test_factors_are_as_many_as_tasks_run_at_once(spark):
+    """A factor of many terms is far larger than some rows, so small partitions share one."""
+    from aerocast.model.least_squares import period_factors
+    context = spark.sparkContext
+    rows = spark.range(3000).selectExpr("int(id % 3) as period", "array(double(id % 7), double(id % 11)) as x", "double(id % 5) as y")
+    context.setJobGroup("factors", "factors")
+    try:
+        factors = period_factors(rows.repartition(context.defaultParallelism + 30))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("factors") for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= context.defaultParallelism
+    assert sorted(factors) == [0, 1, 2] and all(abs(abs(r[0, 0]) - 1000 ** 0.5) < 1e-9 for r in factors.values())
