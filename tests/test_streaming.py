@@ -187,3 +187,13 @@ def test_late_payloads_come_out_once(spark, tmp_path):
             "append").parquet(landing)
         ingest.start_payload_source(spark, landing, out, checkpoint).awaitTermination()
     assert sorted(r["payload_id"] for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4]
+
+
+def test_ids_are_kept_in_few_files(spark, tmp_path):
+    """Each day's ids are written by one task or two, not by every task of the batch."""
+    batch = spark.range(4000).selectExpr("id as payload_id", "timestamp_seconds(86400 * (id % 40)) as received_at").repartition(8)
+    taken = tmp_path / "ids"
+    new = ingest.take_new(batch, 0, str(taken))
+    assert new.count() == 4000
+    new.unpersist()
+    assert len(list(taken.glob("day=*/batch=0/*.parquet"))) < 2 * 40
