@@ -79,6 +79,11 @@ def rejects_of(flat: DataFrame) -> DataFrame:
     return bad.distinct()
 
 
+def usable_of(flat: DataFrame) -> DataFrame:
+    """Usable payloads from a screened frame that holds each payload_id once: envelope and extracted fields."""
+    return flat.where(F.col("_status") == 0).select("payload_id", "station_id", "received_at", *extract_columns("p"))
+
+
 def validated(payloads: DataFrame) -> DataFrame:
     """One row per payload_id: envelope, ``status``, ``field`` and the thirteen extracted fields."""
     return validated_of(screened(payloads).drop("_body"))

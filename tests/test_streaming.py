@@ -197,3 +197,20 @@ def test_ids_are_kept_in_few_files(spark, tmp_path):
     assert new.count() == 4000
     new.unpersist()
     assert len(list(taken.glob("day=*/batch=0/*.parquet"))) < 2 * 40
+
+
+def test_a_batch_is_parsed_once(spark, tmp_path):
+    """Also where earlier batches took in payloads of the same day, and however often the result is used."""
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def parse(value):
+        parsed.add(1)
+        return value
+
+    rows = spark.range(200).selectExpr("id as payload_id", "timestamp'2024-01-01' as received_at")
+    for batch_id, batch in enumerate([rows.where("payload_id < 100"), rows]):
+        new = ingest.take_new(batch, batch_id, str(tmp_path / "ids"), lambda some: some.withColumn("value", parse("payload_id")))
+        assert [new.count(), new.select("value").distinct().count()] == [100, 100]
+        new.unpersist()
+    assert parsed.value == 100 + 200
