@@ -43,9 +43,16 @@ def forecast_until_caught_up(spark: SparkSession, topic: str | KafkaTopic, model
 
 def start_console(spark: SparkSession, topic: str | KafkaTopic, checkpoint: str, max_files_per_trigger: int | None = None,
                   available_now: bool = True):
-    """Print every micro-batch of decoded lag records in full (no row limit, no truncation)."""
+    """Print every micro-batch of decoded lag records in full (no row limit, no truncation).
+
+    Spark's console format sends rows to the driver as serialized objects; those of ``show`` come compressed.
+    """
     records = decode_lag_records(topic_stream(spark, topic, max_files_per_trigger=max_files_per_trigger))
-    writer = (records.writeStream.format("console").option("truncate", "false")
-              .option("numRows", 2**31 - 1).option("checkpointLocation", checkpoint))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        batch.show(2**31 - 1, truncate=False)
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

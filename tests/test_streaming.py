@@ -15,7 +15,7 @@ from aerocast.sources.serving import read_serving
 from aerocast.sources.topics import KafkaTopic, decode_lag_records, publish_batch, read_topic
 from aerocast.streaming import forecasting, ingest, scoring, warmup
 from aerocast.streaming import serving as serving_stream
-from aerocast.streaming.common import topic_stream
+from aerocast.streaming.common import TOPIC_SCHEMA, topic_stream
 
 
 def _land(df, folder, order, cuts):
@@ -214,3 +214,13 @@ def test_a_batch_is_parsed_once(spark, tmp_path):
         assert [new.count(), new.select("value").distinct().count()] == [100, 100]
         new.unpersist()
     assert parsed.value == 100 + 200
+
+
+def test_console_prints_every_record_in_full(spark, tmp_path, capsys):
+    """The records are made up for the test: more than a screen of them, with long names."""
+    cities = [f"{i:02} " + "long name " * 20 + "end" for i in range(50)]
+    spark.createDataFrame([(i, 0, None, None, f'{{"city":"{city}"}}') for i, city in enumerate(cities)],
+                          TOPIC_SCHEMA).write.parquet(str(tmp_path / "topic"))
+    scoring.start_console(spark, str(tmp_path / "topic"), str(tmp_path / "checkpoint")).awaitTermination()
+    printed = capsys.readouterr().out
+    assert all(printed.count(f"|{city}|") == 1 for city in cities)
